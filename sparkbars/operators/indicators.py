@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.operators.recurrence import Diff, Ewm, apply_recurrences, ema_alpha, wilder_alpha
+from sparkbars.operators.recurrence import POS, Diff, Ewm, apply_recurrences, ema_alpha, wilder_alpha
 from sparkbars.operators.series import (
     CHUNK,
     DEFAULT_CHUNK_ROWS,
@@ -89,6 +89,10 @@ def compute(
         lag_cols.add("close")
 
     frame = layout.df
+    if win and (ema or wilder or macd or rsi or atr):
+        # Exact repeats tie on every order column but get different lagged
+        # values; the recursive stage must see them in the window's order.
+        win[POS] = lambda w: F.row_number().over(w).cast("long")
     if win:
         frame = window_columns(df, win, n_prev, sorted(lag_cols), by=by, time_col=time_col,
                                layout=layout, keep_chunk=True)

@@ -35,6 +35,11 @@ from pyspark.sql import types as T
 
 from sparkbars.operators.series import CHUNK, SeriesLayout, order_columns
 
+# Position of a row within its chunk after the first recursive round. Exact
+# repeated rows tie on every order column, and later rounds read values the
+# first round assigned by position, so they sort by this column instead.
+POS = "_pos"
+
 
 @dataclass(frozen=True)
 class Ewm:
@@ -174,7 +179,7 @@ def _out_schema(df: DataFrame, steps, drop: tuple[str, ...] = ()) -> T.StructTyp
 
 def _single_pass(layout: SeriesLayout, steps) -> DataFrame:
     df = layout.df
-    keys = order_columns(layout.time_col)
+    keys = [POS] if POS in df.columns else order_columns(layout.time_col)
     names = [f.name for f in df.schema.fields]
 
     def kernel(tbl: pa.Table) -> pa.Table:
@@ -213,8 +218,11 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
         ]
     summary_schema = T.StructType(summary_fields)
 
+    has_pos = POS in df.columns
+    sort_keys = [POS] if has_pos else keys
+
     def summarize(tbl: pa.Table) -> pa.Table:
-        tbl = _sorted(tbl, keys)
+        tbl = _sorted(tbl, sort_keys)
         out = {c: [tbl.column(c)[0].as_py()] for c in by + [CHUNK]}
         for s in specs:
             lead, first, c_acc, d_acc, trail, cnt = summarize_ewm(_column(tbl, s.source), s.alpha)
@@ -224,7 +232,7 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
         return pa.Table.from_pydict(out, schema=pa.schema(
             [pa.field(f.name, _arrow_type(f.dataType)) for f in summary_schema.fields]))
 
-    summaries = df.select(*by, CHUNK, *keys, *sources).groupBy(*by, CHUNK).applyInArrow(
+    summaries = df.select(*by, CHUNK, *sort_keys, *sources).groupBy(*by, CHUNK).applyInArrow(
         summarize, summary_schema
     )
 
@@ -260,7 +268,7 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
         flags = tbl.column("_carry").to_pylist()
         carry_rows = [i for i, f in enumerate(flags) if f]
         data = tbl.filter(pc.invert(tbl.column("_carry")))
-        data = _sorted(data, keys)
+        data = _sorted(data, sort_keys)
         new = []
         for s in specs:
             state = (0.0, 0, 0, False)
@@ -270,9 +278,16 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
             vals, _ = run_ewm(_column(data, s.source), s.alpha, s.min_periods, state)
             new.append(pa.array(vals, pa.float64()))
         arrays = [_utc(data.column(n)) for n in names] + new
-        return pa.Table.from_arrays(arrays, names=names + [s.output for s in specs])
+        extra = [s.output for s in specs]
+        if not has_pos:
+            arrays.append(pa.array(range(data.num_rows), pa.int64()))
+            extra.append(POS)
+        return pa.Table.from_arrays(arrays, names=names + extra)
 
-    return merged.groupBy(*by, CHUNK).applyInArrow(emit, _out_schema(df, specs))
+    schema = _out_schema(df, specs)
+    if not has_pos:
+        schema = schema.add(T.StructField(POS, T.LongType(), False))
+    return merged.groupBy(*by, CHUNK).applyInArrow(emit, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -301,6 +316,8 @@ def apply_recurrences(layout: SeriesLayout, steps) -> tuple[SeriesLayout, list[s
     """
     if not layout.split:
         out = _single_pass(layout, steps)
+        if POS in out.columns:
+            out = out.drop(POS)
         return SeriesLayout(out, layout.by, layout.time_col, False), [s.output for s in steps]
 
     df = layout.df
@@ -323,4 +340,6 @@ def apply_recurrences(layout: SeriesLayout, steps) -> tuple[SeriesLayout, list[s
             missing = [getattr(s, "source", None) or (s.left, s.right) for s in pending]
             raise ValueError(f"recurrence inputs not available: {missing}")
         pending = [s for s in pending if s not in diffs and s not in ready]
+    if POS in df.columns:
+        df = df.drop(POS)
     return SeriesLayout(df, layout.by, layout.time_col, True), produced
