@@ -38,7 +38,7 @@ def series_order(time_col: str = "bob") -> list[Column]:
     return [F.col(time_col).asc_nulls_first()] + revision_order()
 
 
-def revision_rank(*leading: str) -> Column:
+def revision_rank(*leading: str, trailing: tuple[str, ...] = ()) -> Column:
     """A struct that compares like ``series_order`` for ``max_by``/``max``.
 
     Struct comparison puts a null field first, which is exactly the
@@ -53,4 +53,5 @@ def revision_rank(*leading: str) -> Column:
         F.col("src_path").alias("_path"),
         F.col("line_no").alias("_line"),
     ]
+    fields += [F.col(c).alias(f"_t{i}") for i, c in enumerate(trailing)]
     return F.struct(*fields)

@@ -57,11 +57,14 @@ def compute(
     time_col: str = "bob",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     macd_prefix: str = "",
+    position: str | None = None,
 ) -> DataFrame:
     """Append any mix of indicators in one plan.
 
     ``sma``/``ema``/``wilder``/``rsi`` take ``(column, period)``, ``macd``
-    takes ``(column, fast, slow, signal)`` and ``atr`` takes periods.
+    takes ``(column, fast, slow, signal)`` and ``atr`` takes periods. With
+    ``position``, a column of that name orders rows exactly as the series
+    was processed, which tells exact repeats apart.
     """
     for _, n in list(sma) + list(ema) + list(wilder) + list(rsi):
         check_period(n)
@@ -89,7 +92,9 @@ def compute(
         lag_cols.add("close")
 
     frame = layout.df
-    if win and (ema or wilder or macd or rsi or atr):
+    if position and not win:
+        win["_close__prev"] = lambda w: prev_value("close", w)
+    if win and (position or ema or wilder or macd or rsi or atr):
         # Exact repeats tie on every order column but get different lagged
         # values; the recursive stage must see them in the window's order.
         win[POS] = lambda w: F.row_number().over(w).cast("long")
@@ -144,6 +149,9 @@ def compute(
         outputs += [f"{p}_diff", f"{p}_dea", f"{p}_bar"]
     outputs += [f"{c}_rsi_{n}" for c, n in rsi]
     outputs += [f"atr_{n}" for n in atr]
+    if position:
+        frame = frame.withColumn(position, F.struct(F.col(CHUNK).cast("long").alias("chunk"), F.col(POS).alias("row")))
+        outputs.append(position)
     return frame.select(*[c for c in df.columns if c != CHUNK], *outputs)
 
 

@@ -314,10 +314,9 @@ def apply_recurrences(layout: SeriesLayout, steps) -> tuple[SeriesLayout, list[s
     per symbol; with chunking, ``Diff`` steps become column expressions and
     the ``Ewm`` steps run in rounds of independent specs.
     """
+    had_pos = POS in layout.df.columns
     if not layout.split:
         out = _single_pass(layout, steps)
-        if POS in out.columns:
-            out = out.drop(POS)
         return SeriesLayout(out, layout.by, layout.time_col, False), [s.output for s in steps]
 
     df = layout.df
@@ -340,6 +339,6 @@ def apply_recurrences(layout: SeriesLayout, steps) -> tuple[SeriesLayout, list[s
             missing = [getattr(s, "source", None) or (s.left, s.right) for s in pending]
             raise ValueError(f"recurrence inputs not available: {missing}")
         pending = [s for s in pending if s not in diffs and s not in ready]
-    if POS in df.columns:
+    if POS in df.columns and not had_pos:
         df = df.drop(POS)
     return SeriesLayout(df, layout.by, layout.time_col, True), produced

@@ -30,8 +30,8 @@ def prefix_features(df: DataFrame, features: list[str] = FEATURE_COLUMNS, prefix
 
 
 def align_daily(bars: DataFrame, days: DataFrame, features: list[str] = FEATURE_COLUMNS,
-                require_arrival: bool = False) -> DataFrame:
-    return align_last_closed(bars, days, features, PREFIX, require_arrival=require_arrival)
+                require_arrival: bool = False, tiebreak: tuple[str, ...] = ()) -> DataFrame:
+    return align_last_closed(bars, days, features, PREFIX, require_arrival=require_arrival, tiebreak=tiebreak)
 
 
 def coverage(bars: DataFrame, days: DataFrame) -> DataFrame:
@@ -105,9 +105,15 @@ def aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_indicators_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intraday bars with the daily close, SMA(20), RSI(14) and ATR(14) of the last closed day."""
-    days = indicators.compute(daily(spark, data_dir), sma=[("close", 20)], rsi=[("close", 14)], atr=[14])
-    return align_daily(intraday(spark, data_dir), days, ["close", "close_sma_20", "close_rsi_14", "atr_14"])
+    """Intraday bars with the daily close, SMA(20), RSI(14) and ATR(14) of the last closed day.
+
+    Exact repeated daily rows carry different indicator values (each sees its
+    twin in its window); the later one in series order is taken.
+    """
+    days = indicators.compute(daily(spark, data_dir), sma=[("close", 20)], rsi=[("close", 14)], atr=[14],
+                              position="_series_pos")
+    return align_daily(intraday(spark, data_dir), days, ["close", "close_sma_20", "close_rsi_14", "atr_14"],
+                       tiebreak=("_series_pos",))
 
 
 SNAPSHOT_AT = _dt.datetime(2024, 12, 20, 0, 0, tzinfo=_dt.timezone(_dt.timedelta(hours=8)))
@@ -184,3 +190,35 @@ SELECT symbol, eob, open AS prev_1d_open, close AS prev_1d_close, high AS prev_1
        low AS prev_1d_low, volume AS prev_1d_volume, amount AS prev_1d_amount
 FROM l WHERE r2 = 1
 """
+
+ALIGNED_FEATURES_SQL = ALIGN_DAILY_TO_INTRADAY_SQL.replace(
+    "FROM bars_15m b ASOF LEFT JOIN d",
+    "FROM (SELECT * EXCLUDE (close_sma_20), close_sma_20 FROM ({sma})) b ASOF LEFT JOIN d",
+).replace("SELECT b.*, d.open", "SELECT b.* EXCLUDE (close_sma_20), d.open").replace(
+    "d.amount AS prev_1d_amount\n", "d.amount AS prev_1d_amount, b.close_sma_20\n"
+)
+
+DAILY_INDICATORS_ALIGNED_SQL = """
+WITH i AS ({daily_numbered}),
+d AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY symbol, eob
+            ORDER BY sequence DESC NULLS LAST, received_at DESC, src_path DESC, line_no DESC, _rn DESC) AS rk
+        FROM i WHERE symbol IS NOT NULL AND eob IS NOT NULL) WHERE rk = 1)
+SELECT b.*, d.close AS prev_1d_close, d.close_sma_20 AS prev_1d_close_sma_20,
+       d.close_rsi_14 AS prev_1d_close_rsi_14, d.atr_14 AS prev_1d_atr_14
+FROM bars_15m b ASOF LEFT JOIN d ON b.symbol = d.symbol AND b.bob >= d.eob
+"""
+
+
+def _compose_reference_sql() -> None:
+    from sparkbars.plans import indicator_jobs as ij
+
+    global ALIGNED_FEATURES_SQL, DAILY_INDICATORS_ALIGNED_SQL
+    ALIGNED_FEATURES_SQL = ALIGNED_FEATURES_SQL.format(sma=ij.SMA_SQL)
+    numbered = ij.atr_sql(ij.rsi_sql(ij.sma_sql(ij.numbered_sql("SELECT * FROM bars_1d"))))
+    DAILY_INDICATORS_ALIGNED_SQL = DAILY_INDICATORS_ALIGNED_SQL.format(daily_numbered=numbered)
+
+
+_compose_reference_sql()
