@@ -9,6 +9,7 @@ each partition so Parquet row-group statistics prune symbol and time filters.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import logging
 import tempfile
@@ -52,6 +53,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set session options for the duration of a write and restore them afterwards."""
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def write_bars(
     df: DataFrame,
     path: str,
@@ -69,24 +86,20 @@ def write_bars(
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     spark = df.sparkSession
-    old = spark.conf.get("spark.sql.parquet.outputTimestampType", None)
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    try:
+    settings = {
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+    with session_settings(spark, settings):
         keys = [c for c in sort_by if c in df.columns]
         (
             df.repartitionByRange(*partition_by, *keys)
             .sortWithinPartitions(*partition_by, *keys)
             .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy(*partition_by)
             .parquet(path)
         )
-    finally:
-        if old is None:
-            spark.conf.unset("spark.sql.parquet.outputTimestampType")
-        else:
-            spark.conf.set("spark.sql.parquet.outputTimestampType", old)
 
 
 def scan_bars(spark: SparkSession, path: str, schema=None) -> DataFrame:
