@@ -27,6 +27,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -69,57 +71,83 @@ def wilder_alpha(period: int) -> float:
 
 
 # ---------------------------------------------------------------------------
-# Pure-Python kernels on lists of floats (None for null).
+# Kernels on float arrays with a separate null mask. A NaN that is a value,
+# not a null, is carried through the recurrence as a value.
 # ---------------------------------------------------------------------------
 
 
-def run_ewm(xs, alpha, m, state=(0.0, 0, 0, False)):
-    """Sequential ``E`` from an entering state ``(y, pending_nulls, seen, seeded)``."""
+def ewm_array(x, null, alpha, m, state=(0.0, 0, 0, False)):
+    """``E`` over ``x`` (``null`` marks null rows) from an entering state.
+
+    Returns the output values, the output null mask and the leaving state
+    ``(y, pending_nulls, seen, seeded)``. The first observation is combined
+    with the entering state here; from there on the recursion is pandas'
+    compiled ``ewm(adjust=False, ignore_na=False)``, which decays the old
+    weight over null rows exactly as ``E`` does.
+    """
     y, k, n, seeded = state
-    q = 1.0 - alpha
-    out = [None] * len(xs)
-    for i, x in enumerate(xs):
-        if x is None:
-            k += 1
-            continue
-        if seeded:
-            u = q ** (k + 1)
-            y = (u * y + alpha * x) / (u + alpha)
-        else:
-            y = x
-            seeded = True
-        k = 0
-        n += 1
-        if n >= m:
-            out[i] = y
-    return out, (y, k, n, seeded)
+    size = x.size
+    obs = ~null
+    idx = np.flatnonzero(obs)
+    if idx.size == 0:
+        return np.full(size, np.nan), np.ones(size, dtype=bool), (y, k + size, n, seeded)
+    j = int(idx[0])
+    first = float(x[j])
+    if seeded:
+        u = (1.0 - alpha) ** (k + j + 1)
+        first = (u * y + alpha * first) / (u + alpha)
+    # From the first NaN value on, every output is NaN (as in the sequential form).
+    nan_values = np.flatnonzero(obs & np.isnan(x))
+    stop = int(nan_values[0]) if nan_values.size else size
+    if seeded and np.isnan(y):
+        stop = j
+    vals = np.full(size, np.nan)
+    if stop > j:
+        seg = np.where(null[j:stop], np.nan, x[j:stop])
+        seg[0] = first
+        vals[j:stop] = pd.Series(seg).ewm(alpha=alpha, adjust=False, ignore_na=False).mean().to_numpy()
+    seen = n + np.cumsum(obs)
+    out_null = null | (seen < m)
+    last = int(idx[-1])
+    return vals, out_null, (float(vals[last]), size - 1 - last, int(n + idx.size), True)
+
+
+def summarize_array(x, null, alpha):
+    """Chunk summary ``(lead, first, C, D, trail, count)`` independent of the entering state.
+
+    After the first observation every later one applies ``y -> c*y + d``;
+    ``C`` and ``D`` compose those maps in order.
+    """
+    size = x.size
+    idx = np.flatnonzero(~null)
+    if idx.size == 0:
+        return size, None, 1.0, 0.0, 0, 0
+    c_acc, d_acc = 1.0, 0.0
+    if idx.size > 1:
+        u = (1.0 - alpha) ** (np.diff(idx).astype(np.float64))
+        c = u / (u + alpha)
+        d = alpha * x[idx[1:]] / (u + alpha)
+        from_here = np.cumprod(c[::-1])[::-1]
+        after = np.append(from_here[1:], 1.0)
+        c_acc, d_acc = float(from_here[0]), float(np.sum(d * after))
+    return int(idx[0]), float(x[idx[0]]), c_acc, d_acc, int(size - 1 - idx[-1]), int(idx.size)
+
+
+def _from_list(xs):
+    null = np.array([v is None for v in xs], dtype=bool)
+    x = np.array([np.nan if v is None else float(v) for v in xs], dtype=np.float64)
+    return x, null
+
+
+def run_ewm(xs, alpha, m, state=(0.0, 0, 0, False)):
+    """``E`` over a list (None for null) from an entering state ``(y, pending_nulls, seen, seeded)``."""
+    vals, out_null, st = ewm_array(*_from_list(xs), alpha, m, state)
+    return [None if z else float(v) for v, z in zip(vals, out_null)], st
 
 
 def summarize_ewm(xs, alpha):
-    """Chunk summary ``(lead, first, C, D, trail, count)`` independent of the entering state."""
-    q = 1.0 - alpha
-    lead = 0
-    first = None
-    c_acc, d_acc = 1.0, 0.0
-    k = 0
-    n = 0
-    for x in xs:
-        if x is None:
-            if first is None:
-                lead += 1
-            else:
-                k += 1
-            continue
-        if first is None:
-            first = x
-        else:
-            u = q ** (k + 1)
-            c = u / (u + alpha)
-            d = alpha * x / (u + alpha)
-            c_acc, d_acc = c * c_acc, c * d_acc + d
-        k = 0
-        n += 1
-    return lead, first, c_acc, d_acc, k, n
+    """``summarize_array`` over a list with None for nulls."""
+    return summarize_array(*_from_list(xs), alpha)
 
 
 def fold_summaries(rows, alpha):
@@ -144,8 +172,17 @@ def fold_summaries(rows, alpha):
     return states
 
 
-def _diff(a, b):
-    return [None if (x is None or z is None) else x - z for x, z in zip(a, b)]
+def _values(tbl: pa.Table, name: str):
+    """A column as float values (NaN at nulls) and its null mask."""
+    col = tbl.column(name)
+    null = np.asarray(pc.is_null(col).to_numpy(zero_copy_only=False), dtype=bool)
+    x = np.asarray(pc.fill_null(col.cast(pa.float64()), np.nan).to_numpy(zero_copy_only=False),
+                   dtype=np.float64)
+    return x, null
+
+
+def _output(vals, null) -> pa.Array:
+    return pa.array(vals, type=pa.float64(), mask=null)
 
 
 def _sorted(tbl: pa.Table, keys: list[str]) -> pa.Table:
@@ -187,13 +224,14 @@ def _single_pass(layout: SeriesLayout, steps) -> DataFrame:
         cols = {}
         for s in steps:
             if isinstance(s, Diff):
-                a = cols[s.left] if s.left in cols else _column(tbl, s.left)
-                b = cols[s.right] if s.right in cols else _column(tbl, s.right)
-                cols[s.output] = _diff(a, b)
+                a = cols[s.left] if s.left in cols else _values(tbl, s.left)
+                b = cols[s.right] if s.right in cols else _values(tbl, s.right)
+                cols[s.output] = (a[0] - b[0], a[1] | b[1])
             else:
-                xs = cols[s.source] if s.source in cols else _column(tbl, s.source)
-                cols[s.output], _ = run_ewm(xs, s.alpha, s.min_periods)
-        arrays = [_utc(tbl.column(n)) for n in names] + [pa.array(cols[s.output], pa.float64()) for s in steps]
+                x, null = cols[s.source] if s.source in cols else _values(tbl, s.source)
+                vals, out_null, _ = ewm_array(x, null, s.alpha, s.min_periods)
+                cols[s.output] = (vals, out_null)
+        arrays = [_utc(tbl.column(n)) for n in names] + [_output(*cols[s.output]) for s in steps]
         return pa.Table.from_arrays(arrays, names=names + [s.output for s in steps])
 
     return df.groupBy(*layout.keys).applyInArrow(kernel, _out_schema(df, steps))
@@ -225,7 +263,7 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
         tbl = _sorted(tbl, sort_keys)
         out = {c: [tbl.column(c)[0].as_py()] for c in by + [CHUNK]}
         for s in specs:
-            lead, first, c_acc, d_acc, trail, cnt = summarize_ewm(_column(tbl, s.source), s.alpha)
+            lead, first, c_acc, d_acc, trail, cnt = summarize_array(*_values(tbl, s.source), s.alpha)
             for suffix, v in zip(("lead", "first", "c", "d", "trail", "cnt"),
                                  (lead, first, c_acc, d_acc, trail, cnt)):
                 out[f"{s.output}__{suffix}"] = [v]
@@ -275,8 +313,8 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
             if carry_rows:
                 i = carry_rows[0]
                 state = tuple(tbl.column(f"{s.output}__{x}")[i].as_py() for x in ("y", "k", "n", "seeded"))
-            vals, _ = run_ewm(_column(data, s.source), s.alpha, s.min_periods, state)
-            new.append(pa.array(vals, pa.float64()))
+            vals, out_null, _ = ewm_array(*_values(data, s.source), s.alpha, s.min_periods, state)
+            new.append(_output(vals, out_null))
         arrays = [_utc(data.column(n)) for n in names] + new
         extra = [s.output for s in specs]
         if not has_pos:

@@ -215,3 +215,53 @@ def test_repeated_rows_are_separate_rows(spark):
     rows.append(rows[-1])
     out = ordered(series.add_prev_close(frame(spark, rows)), "bob", "prev_close")
     assert [r["prev_close"] for r in out] == [None, 10.0, 11.0]
+
+
+def _sequential(xs, alpha, m, state=(0.0, 0, 0, False)):
+    y, k, n, seeded = state
+    out = []
+    for x in xs:
+        if x is None:
+            k += 1
+            out.append(None)
+            continue
+        if seeded:
+            u = (1 - alpha) ** (k + 1)
+            y = (u * y + alpha * x) / (u + alpha)
+        else:
+            y, seeded = x, True
+        k = 0
+        n += 1
+        out.append(y if n >= m else None)
+    return out, (y, k, n, seeded)
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+
+def test_vectorised_kernel_matches_sequential_form():
+    import random
+
+    rng = random.Random(7)
+    for trial in range(200):
+        size = rng.randint(0, 60)
+        xs = [None if rng.random() < 0.25 else rng.uniform(5, 50) for _ in range(size)]
+        if trial % 10 == 0 and size:
+            xs[rng.randrange(size)] = float("nan")
+        alpha, m = rng.choice([(2 / 21, 20), (1 / 14, 14), (1 / 3, 1), (2 / 7, 3)])
+        state = rng.choice([(0.0, 0, 0, False), (17.5, rng.randint(0, 5), rng.randint(1, 30), True)])
+        got, got_state = run_ewm(xs, alpha, m, state)
+        want, want_state = _sequential(xs, alpha, m, state)
+        assert all(_same(a, b) for a, b in zip(got, want)), (xs, alpha, m, state)
+        assert got_state[1:] == want_state[1:] and _same(got_state[0], want_state[0])
+        cut = rng.randint(0, size)
+        parts = [xs[:cut], xs[cut:]]
+        states = fold_summaries([summarize_ewm(p, alpha) for p in parts], alpha)
+        joined = run_ewm(parts[0], alpha, m, states[0])[0] + run_ewm(parts[1], alpha, m, states[1])[0]
+        whole = _sequential(xs, alpha, m)[0]
+        assert all(_same(a, b) for a, b in zip(joined, whole)), (xs, alpha, cut)
