@@ -328,6 +328,22 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
     return merged.groupBy(*by, CHUNK).applyInArrow(emit, schema)
 
 
+def _cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder so later stages read it once.
+
+    Without a checkpoint folder (neither set on the context nor named by
+    ``spark.checkpoint.dir``) the rows are recomputed instead, which gives
+    the same result.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder:
+            return df
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.StringType):
         return pa.string()
@@ -377,6 +393,9 @@ def apply_recurrences(layout: SeriesLayout, steps) -> tuple[SeriesLayout, list[s
             missing = [getattr(s, "source", None) or (s.left, s.right) for s in pending]
             raise ValueError(f"recurrence inputs not available: {missing}")
         pending = [s for s in pending if s not in diffs and s not in ready]
+        if ready and any(isinstance(s, Ewm) for s in pending):
+            # The next round reads this one twice (summaries and re-scan).
+            df = _cut_lineage(df)
     if POS in df.columns and not had_pos:
         df = df.drop(POS)
     return SeriesLayout(df, layout.by, layout.time_col, True), produced

@@ -63,11 +63,11 @@ def plan_chunks(
     """Tag each row with the chunk of its series.
 
     Per-symbol row counts are aggregated (with map-side partial aggregation,
-    so a hot symbol costs no more than any other) and only the largest count
-    is brought to the driver. Symbols above ``chunk_rows`` get a bucket width
-    of about ``span * chunk_rows / rows`` microseconds; the table of those
-    symbols has at most ``total_rows / chunk_rows`` entries, which bounds the
-    broadcast that attaches widths to rows.
+    so a hot symbol costs no more than any other). Symbols above
+    ``chunk_rows`` get a bucket width of about ``span * chunk_rows / rows``
+    microseconds; the table of those symbols has at most
+    ``total_rows / chunk_rows`` entries, which bounds both bringing it to the
+    driver once and the broadcast that attaches widths to rows.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
@@ -76,10 +76,6 @@ def plan_chunks(
     stats = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t).alias("_tmin"), F.max(t).alias("_tmax")
     )
-    largest = stats.agg(F.max("_n")).first()[0]
-    if largest is None or largest <= chunk_rows:
-        return SeriesLayout(df.withColumn(CHUNK, F.lit(0)), by, time_col, False)
-
     span = F.col("_tmax") - F.col("_tmin") + F.lit(1)
     hot = stats.where(F.col("_n") > chunk_rows).select(
         *by,
@@ -89,6 +85,11 @@ def plan_chunks(
             F.ceil(span.cast("double") * F.lit(float(chunk_rows)) / F.col("_n")).cast("long"),
         ).alias("_width"),
     )
+    # Taken once, so later stages reuse the widths instead of re-aggregating the input.
+    hot_rows = hot.collect()
+    if not hot_rows:
+        return SeriesLayout(df.withColumn(CHUNK, F.lit(0)), by, time_col, False)
+    hot = df.sparkSession.createDataFrame(hot_rows, hot.schema)
     tagged = df.join(F.broadcast(hot), list(by), "left").withColumn(
         CHUNK,
         F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
