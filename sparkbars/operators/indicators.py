@@ -62,13 +62,19 @@ def compute(
     """Append any mix of indicators in one plan.
 
     ``sma``/``ema``/``wilder``/``rsi`` take ``(column, period)``, ``macd``
-    takes ``(column, fast, slow, signal)`` and ``atr`` takes periods. With
+    takes ``(column, fast, slow, signal)`` with an optional fifth item, a
+    column prefix for that MACD (default ``macd_prefix``), and ``atr`` takes
+    periods. With
     ``position``, a column of that name orders rows exactly as the series
     was processed, which tells exact repeats apart.
     """
     for _, n in list(sma) + list(ema) + list(wilder) + list(rsi):
         check_period(n)
-    for _, f, s, g in macd:
+    macd = [(c, f, s, g, rest[0] if rest else macd_prefix) for c, f, s, g, *rest in macd]
+    names = [f"{m[4]}{m[0]}_macd" for m in macd]
+    if len(set(names)) < len(names):
+        raise ValueError(f"MACD outputs collide: {names}; give each a different prefix")
+    for _, f, s, g, _ in macd:
         for n in (f, s, g):
             check_period(n)
     for n in atr:
@@ -117,8 +123,8 @@ def compute(
     for col, n in wilder:
         steps.append(Ewm(f"{col}_wilder_{n}", col, wilder_alpha(n), n))
     final = {}
-    for col, fast, slow, signal in macd:
-        p = f"{macd_prefix}{col}_macd"
+    for col, fast, slow, signal, prefix in macd:
+        p = f"{prefix}{col}_macd"
         steps += [
             Ewm(f"_{p}__fast", col, ema_alpha(fast), slow),
             Ewm(f"_{p}__slow", col, ema_alpha(slow), slow),
@@ -144,8 +150,8 @@ def compute(
     outputs = [f"{c}_sma_{n}" for c, n in sma]
     outputs += [f"{c}_ema_{n}" for c, n in ema]
     outputs += [f"{c}_wilder_{n}" for c, n in wilder]
-    for c, *_ in macd:
-        p = f"{macd_prefix}{c}_macd"
+    for c, _, _, _, prefix in macd:
+        p = f"{prefix}{c}_macd"
         outputs += [f"{p}_diff", f"{p}_dea", f"{p}_bar"]
     outputs += [f"{c}_rsi_{n}" for c, n in rsi]
     outputs += [f"atr_{n}" for n in atr]

@@ -116,6 +116,29 @@ def daily_indicators_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
                        tiebreak=("_series_pos",))
 
 
+def align_daily_with_eob(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``align_daily_to_intraday``, also returning the matched daily bar's close as ``prev_1d_eob``.
+
+    ``bob - prev_1d_eob`` tells how stale each bar's daily features are, for
+    example after a holiday or a suspension.
+    """
+    return align_daily(intraday(spark, data_dir), daily(spark, data_dir), ["eob", *FEATURE_COLUMNS])
+
+
+def aligned_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intraday bar with its own five indicators and the last closed daily OHLCV.
+
+    The usual load, align and indicator run as one job. The indicators are
+    computed on the intraday series before the join, so the join never
+    changes their windows.
+    """
+    bars = intraday(spark, data_dir)
+    with_ind = indicators.with_indicators(bars)
+    added = [c for c in with_ind.columns if c not in bars.columns]
+    aligned = align_daily(with_ind, daily(spark, data_dir))
+    return aligned.select(*[c for c in aligned.columns if c not in added], *added)
+
+
 SNAPSHOT_AT = _dt.datetime(2024, 12, 20, 0, 0, tzinfo=_dt.timezone(_dt.timedelta(hours=8)))
 
 
@@ -212,11 +235,21 @@ FROM bars_15m b ASOF LEFT JOIN d ON b.symbol = d.symbol AND b.bob >= d.eob
 """
 
 
+ALIGN_DAILY_WITH_EOB_SQL = ALIGN_DAILY_TO_INTRADAY_SQL.replace(
+    "SELECT b.*, d.open", "SELECT b.*, d.eob AS prev_1d_eob, d.open"
+)
+
+ALIGNED_INDICATORS_SQL = ALIGN_DAILY_TO_INTRADAY_SQL.replace(
+    "FROM bars_15m b ASOF LEFT JOIN d", "FROM ({indicators}) b ASOF LEFT JOIN d"
+)
+
+
 def _compose_reference_sql() -> None:
     from sparkbars.plans import indicator_jobs as ij
 
-    global ALIGNED_FEATURES_SQL, DAILY_INDICATORS_ALIGNED_SQL
+    global ALIGNED_FEATURES_SQL, DAILY_INDICATORS_ALIGNED_SQL, ALIGNED_INDICATORS_SQL
     ALIGNED_FEATURES_SQL = ALIGNED_FEATURES_SQL.format(sma=ij.SMA_SQL)
+    ALIGNED_INDICATORS_SQL = ALIGNED_INDICATORS_SQL.format(indicators=ij.WITH_INDICATORS_SQL)
     numbered = ij.atr_sql(ij.rsi_sql(ij.sma_sql(ij.numbered_sql("SELECT * FROM bars_1d"))))
     DAILY_INDICATORS_ALIGNED_SQL = DAILY_INDICATORS_ALIGNED_SQL.format(daily_numbered=numbered)
 

@@ -26,6 +26,17 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.add_macd(intraday(spark, data_dir), "close", 12, 26, 9)
 
 
+FAST_MACD = ("close", 6, 13, 5, "fast_")
+
+
+def macd_custom_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default MACD of close next to a faster one (periods 6, 13, 5) under a ``fast_`` prefix.
+
+    Both are computed in one pass over each series.
+    """
+    return indicators.compute(intraday(spark, data_dir), macd=[("close", 12, 26, 9), FAST_MACD])
+
+
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.add_rsi(intraday(spark, data_dir), "close", 14)
 
@@ -132,11 +143,13 @@ def _ema_sql(source: str) -> str:
     return f"SELECT * FROM {ewm_sql(source, [('close_ema_20', 'close', 2 / 21, 20)], keep_rn=True)}"
 
 
-def _macd_sql(source: str) -> str:
-    legs = ewm_sql(source, [("_fast", "close", 2 / 13, 26), ("_slow", "close", 2 / 27, 26)], keep_rn=True)
-    with_diff = f"SELECT * EXCLUDE (_fast, _slow), _fast - _slow AS close_macd_diff FROM {legs}"
-    dea = ewm_sql(with_diff, [("close_macd_dea", "close_macd_diff", 2 / 10, 9)], keep_rn=True)
-    return f"SELECT *, 2 * (close_macd_diff - close_macd_dea) AS close_macd_bar FROM {dea}"
+def _macd_sql(source: str, fast: int = 12, slow: int = 26, signal: int = 9, prefix: str = "") -> str:
+    p = f"{prefix}close_macd"
+    legs = ewm_sql(source, [("_fast", "close", 2 / (fast + 1), slow), ("_slow", "close", 2 / (slow + 1), slow)],
+                   keep_rn=True)
+    with_diff = f"SELECT * EXCLUDE (_fast, _slow), _fast - _slow AS {p}_diff FROM {legs}"
+    dea = ewm_sql(with_diff, [(f"{p}_dea", f"{p}_diff", 2 / (signal + 1), signal)], keep_rn=True)
+    return f"SELECT *, 2 * ({p}_diff - {p}_dea) AS {p}_bar FROM {dea}"
 
 
 def _rsi_sql(source: str) -> str:
@@ -192,6 +205,8 @@ WILDER_SMOOTH_SQL = _unnumbered(
 
 MACD_SQL = _unnumbered(_macd_sql(_numbered(_BARS)))
 
+MACD_CUSTOM_PERIODS_SQL = _unnumbered(_macd_sql(_macd_sql(_numbered(_BARS)), *FAST_MACD[1:4], FAST_MACD[4]))
+
 RSI_SQL = _unnumbered(_rsi_sql(_numbered(_BARS)))
 
 ATR_SQL = _unnumbered(_atr_sql(_numbered(_BARS)))

@@ -115,6 +115,18 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.orderBy(*series_order())
 
 
+DAILY_LOAD_START, DAILY_LOAD_END = "2024-11-01", "2024-12-31"
+
+
+def load_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot index's daily bars for November and December 2024, in series order."""
+    loaded = store.load_bars(
+        {"15m": lambda: intraday(spark, data_dir), "1d": lambda: daily(spark, data_dir)},
+        LOAD_SYMBOL, DAILY_LOAD_START, DAILY_LOAD_END, "1d",
+    )
+    return loaded.orderBy(*series_order())
+
+
 ALL_START, ALL_END = "2024-12-02", "2024-12-31"
 
 
@@ -220,6 +232,13 @@ WHERE symbol = '899502' AND bob >= TIMESTAMPTZ '2024-12-01 00:00:00+08:00'
 ORDER BY bob, sequence NULLS FIRST, received_at, src_path, line_no
 """
 
+LOAD_BARS_DAILY_SQL = """
+SELECT * FROM bars_1d
+WHERE symbol = '899502' AND bob >= TIMESTAMPTZ '2024-11-01 00:00:00+08:00'
+  AND bob < TIMESTAMPTZ '2025-01-01 00:00:00+08:00'
+ORDER BY bob, sequence NULLS FIRST, received_at, src_path, line_no
+"""
+
 LOAD_BARS_ALL_SYMBOLS_SQL = """
 SELECT * FROM bars_15m
 WHERE bob >= TIMESTAMPTZ '2024-12-02 00:00:00+08:00' AND bob < TIMESTAMPTZ '2025-01-01 00:00:00+08:00'

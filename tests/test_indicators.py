@@ -162,6 +162,19 @@ def test_period_below_one_is_rejected(spark):
         ind.add_sma(make_series(spark, RISING), "close", 0)
 
 
+def test_colliding_macd_names_are_rejected(spark):
+    with pytest.raises(ValueError):
+        ind.compute(make_series(spark, RISING), macd=[("close", 12, 26, 9), ("close", 6, 13, 5)])
+
+
+def test_two_macds_in_one_pass_equal_separate_calls(spark, sf0001):
+    bars = spark.read.parquet(f"{sf0001}/bars_15m.parquet")
+    both = ind.compute(bars, macd=[("close", 12, 26, 9), ("close", 6, 13, 5, "fast_")])
+    separate = ind.add_macd(ind.add_macd(bars), "close", 6, 13, 5, prefix="fast_")
+    cols = bars.columns + [f"{p}close_macd_{k}" for p in ("", "fast_") for k in ("diff", "dea", "bar")]
+    assert _rounded(both, cols) == _rounded(separate, cols)
+
+
 def _rounded(df, cols):
     rows = [tuple(None if r[c] is None else (round(r[c], 6) if isinstance(r[c], float) else r[c])
                   for c in cols) for r in df.collect()]

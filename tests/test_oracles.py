@@ -14,9 +14,12 @@ CASES = [
     (alignment.daily_indicators_aligned, alignment.DAILY_INDICATORS_ALIGNED_SQL),
     (alignment.aligned_features, alignment.ALIGNED_FEATURES_SQL),
     (alignment.asof_snapshot, alignment.ASOF_SNAPSHOT_SQL),
+    (alignment.align_daily_with_eob, alignment.ALIGN_DAILY_WITH_EOB_SQL),
+    (alignment.aligned_indicators, alignment.ALIGNED_INDICATORS_SQL),
     (indicator_jobs.sma, indicator_jobs.SMA_SQL),
     (indicator_jobs.ema, indicator_jobs.EMA_SQL),
     (indicator_jobs.macd, indicator_jobs.MACD_SQL),
+    (indicator_jobs.macd_custom_periods, indicator_jobs.MACD_CUSTOM_PERIODS_SQL),
     (indicator_jobs.rsi, indicator_jobs.RSI_SQL),
     (indicator_jobs.atr, indicator_jobs.ATR_SQL),
     (indicator_jobs.with_indicators, indicator_jobs.WITH_INDICATORS_SQL),
@@ -34,6 +37,7 @@ CASES = [
     (store_jobs.store_partition_check, store_jobs.STORE_PARTITION_CHECK_SQL),
     (store_jobs.store_summary, store_jobs.STORE_SUMMARY_SQL),
     (store_jobs.load_bars, store_jobs.LOAD_BARS_SQL),
+    (store_jobs.load_bars_daily, store_jobs.LOAD_BARS_DAILY_SQL),
     (store_jobs.load_bars_all_symbols, store_jobs.LOAD_BARS_ALL_SYMBOLS_SQL),
     (store_jobs.sorted_bars, store_jobs.SORT_BARS_SQL),
     (store_jobs.bar_validation, store_jobs.BAR_VALIDATION_SQL),
