@@ -112,6 +112,47 @@ def ewm_array(x, null, alpha, m, state=(0.0, 0, 0, False)):
     return vals, out_null, (float(vals[last]), size - 1 - last, int(n + idx.size), True)
 
 
+def _per_segment(values, starts, lengths):
+    """Running sums of ``values`` restarted at every segment start."""
+    cs = np.cumsum(values)
+    before = cs[starts] - values[starts]
+    return cs - np.repeat(before, lengths)
+
+
+def ewm_segments(x, null, starts, alpha, m):
+    """``E`` over many series laid end to end, each starting from the empty state.
+
+    ``starts`` holds the first row of every series (``starts[0] == 0``). The
+    recursion is one call of pandas' compiled grouped ``ewm``, so the cost
+    does not grow with the number of series. Returns values and null mask as
+    ``ewm_array`` does.
+    """
+    size = x.size
+    lengths = np.diff(np.append(starts, size))
+    codes = np.repeat(np.arange(starts.size), lengths)
+    obs = ~null
+    seg = np.where(null, np.nan, x)
+    vals = (
+        pd.Series(seg).groupby(codes, sort=False)
+        .ewm(alpha=alpha, adjust=False, ignore_na=False).mean()
+        .droplevel(0).sort_index().to_numpy()
+    )
+    # From the first NaN value of a series on, its outputs are NaN.
+    vals[_per_segment((obs & np.isnan(x)).astype(np.int64), starts, lengths) > 0] = np.nan
+    seen = _per_segment(obs.astype(np.int64), starts, lengths)
+    return vals, null | (seen < m)
+
+
+def leaving_state(vals, null, start):
+    """The state ``(y, pending_nulls, seen, seeded)`` after the series occupying ``[start:]``."""
+    idx = np.flatnonzero(~null[start:])
+    size = null.size - start
+    if idx.size == 0:
+        return 0.0, size, 0, False
+    last = int(idx[-1])
+    return float(vals[start + last]), size - 1 - last, int(idx.size), True
+
+
 def summarize_array(x, null, alpha):
     """Chunk summary ``(lead, first, C, D, trail, count)`` independent of the entering state.
 
@@ -214,27 +255,69 @@ def _out_schema(df: DataFrame, steps, drop: tuple[str, ...] = ()) -> T.StructTyp
     return T.StructType(fields)
 
 
+def _series_starts(tbl: pa.Table, by: list[str]) -> np.ndarray:
+    """First row of every run of equal keys (nulls equal to nulls)."""
+    change = np.zeros(tbl.num_rows, dtype=bool)
+    change[0] = True
+    for c in by:
+        codes, _ = pd.factorize(tbl.column(c).to_pandas(), use_na_sentinel=False)
+        change[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(change)
+
+
 def _single_pass(layout: SeriesLayout, steps) -> DataFrame:
+    """All steps in one ordered scan: rows clustered by key and sorted in series order.
+
+    Arrow batches of a partition arrive in that order; a series that runs
+    across a batch boundary continues from the state the previous batch left,
+    so memory is bounded by the batch, not by the length of any series.
+    """
     df = layout.df
+    by = list(layout.by)
     keys = [POS] if POS in df.columns else order_columns(layout.time_col)
     names = [f.name for f in df.schema.fields]
-
-    def kernel(tbl: pa.Table) -> pa.Table:
-        tbl = _sorted(tbl, keys)
-        cols = {}
-        for s in steps:
-            if isinstance(s, Diff):
-                a = cols[s.left] if s.left in cols else _values(tbl, s.left)
-                b = cols[s.right] if s.right in cols else _values(tbl, s.right)
-                cols[s.output] = (a[0] - b[0], a[1] | b[1])
-            else:
+    def scan(batches):
+        last_key = None
+        carry: dict[str, tuple] = {}
+        for batch in batches:
+            tbl = pa.Table.from_batches([batch])
+            n = tbl.num_rows
+            if n == 0:
+                continue
+            starts = _series_starts(tbl, by)
+            first_key = tuple(tbl.column(c)[0].as_py() for c in by)
+            continuing = last_key is not None and first_key == last_key
+            head_end = int(starts[1]) if starts.size > 1 else n
+            rest = starts[1:] - head_end
+            cols = {}
+            for s in steps:
+                if isinstance(s, Diff):
+                    a = cols[s.left] if s.left in cols else _values(tbl, s.left)
+                    b = cols[s.right] if s.right in cols else _values(tbl, s.right)
+                    cols[s.output] = (a[0] - b[0], a[1] | b[1])
+                    continue
                 x, null = cols[s.source] if s.source in cols else _values(tbl, s.source)
-                vals, out_null, _ = ewm_array(x, null, s.alpha, s.min_periods)
+                state = carry[s.output] if continuing else (0.0, 0, 0, False)
+                vals = np.empty(n)
+                out_null = np.empty(n, dtype=bool)
+                vals[:head_end], out_null[:head_end], head_state = ewm_array(
+                    x[:head_end], null[:head_end], s.alpha, s.min_periods, state)
+                if rest.size:
+                    vals[head_end:], out_null[head_end:] = ewm_segments(
+                        x[head_end:], null[head_end:], rest, s.alpha, s.min_periods)
+                    carry[s.output] = leaving_state(vals, null, int(starts[-1]))
+                else:
+                    carry[s.output] = head_state
                 cols[s.output] = (vals, out_null)
-        arrays = [_utc(tbl.column(n)) for n in names] + [_output(*cols[s.output]) for s in steps]
-        return pa.Table.from_arrays(arrays, names=names + [s.output for s in steps])
-
-    return df.groupBy(*layout.keys).applyInArrow(kernel, _out_schema(df, steps))
+            last_key = tuple(tbl.column(c)[n - 1].as_py() for c in by)
+            arrays = [_utc(tbl.column(c)) for c in names] + [_output(*cols[s.output]) for s in steps]
+            yield pa.RecordBatch.from_arrays(
+                [a.combine_chunks() if isinstance(a, pa.ChunkedArray) else a for a in arrays],
+                names=names + [s.output for s in steps],
+            )
+
+    ordered = df.repartition(*[F.col(c) for c in by]).sortWithinPartitions(*by, *keys)
+    return ordered.mapInArrow(scan, _out_schema(df, steps))
 
 
 def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:

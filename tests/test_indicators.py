@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators import indicators as ind
 from sparkbars.operators import series
-from sparkbars.operators.recurrence import fold_summaries, run_ewm, summarize_ewm
+from sparkbars.operators.recurrence import ewm_array, ewm_segments, fold_summaries, run_ewm, summarize_ewm
 from tests.bars import frame, ordered, series as make_series
 
 RISING = list(range(10, 25))
@@ -278,3 +278,24 @@ def test_vectorised_kernel_matches_sequential_form():
         joined = run_ewm(parts[0], alpha, m, states[0])[0] + run_ewm(parts[1], alpha, m, states[1])[0]
         whole = _sequential(xs, alpha, m)[0]
         assert all(_same(a, b) for a, b in zip(joined, whole)), (xs, alpha, cut)
+
+
+def test_many_series_at_once_match_one_by_one():
+    """The grouped kernel equals the single-series kernel on every series, NaN values and all-null series included."""
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        lens = rng.integers(1, 60, size=rng.integers(1, 8))
+        size = int(lens.sum())
+        x = rng.normal(10.0, 2.0, size=size)
+        null = rng.random(size) < rng.choice([0.0, 0.1, 0.5, 1.0])
+        x[(rng.random(size) < 0.02) & ~null] = np.nan
+        starts = np.concatenate([[0], np.cumsum(lens)[:-1]])
+        alpha, m = float(rng.choice([2 / 21, 1 / 14, 0.5])), int(rng.integers(1, 30))
+        vals, out_null = ewm_segments(x, null, starts, alpha, m)
+        for s, n in zip(starts, lens):
+            one, one_null, _ = ewm_array(x[s:s + n], null[s:s + n], alpha, m)
+            assert (out_null[s:s + n] == one_null).all()
+            shown = ~one_null
+            np.testing.assert_allclose(vals[s:s + n][shown], one[shown], rtol=0, atol=1e-12)
