@@ -384,31 +384,56 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
 
     names = [f.name for f in df.schema.fields]
     merged = df.withColumn("_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
-
-    def emit(tbl: pa.Table) -> pa.Table:
-        flags = tbl.column("_carry").to_pylist()
-        carry_rows = [i for i, f in enumerate(flags) if f]
-        data = tbl.filter(pc.invert(tbl.column("_carry")))
-        data = _sorted(data, sort_keys)
-        new = []
-        for s in specs:
-            state = (0.0, 0, 0, False)
-            if carry_rows:
-                i = carry_rows[0]
-                state = tuple(tbl.column(f"{s.output}__{x}")[i].as_py() for x in ("y", "k", "n", "seeded"))
-            vals, out_null, _ = ewm_array(*_values(data, s.source), s.alpha, s.min_periods, state)
-            new.append(_output(vals, out_null))
-        arrays = [_utc(data.column(n)) for n in names] + new
-        extra = [s.output for s in specs]
-        if not has_pos:
-            arrays.append(pa.array(range(data.num_rows), pa.int64()))
-            extra.append(POS)
-        return pa.Table.from_arrays(arrays, names=names + extra)
+    run_keys = by + [CHUNK]
+
+    def emit(batches):
+        # Rows arrive clustered by (key, chunk), each chunk's carry row first and
+        # then its rows in series order, so a chunk may span many batches.
+        current = None
+        states: dict[str, tuple] = {}
+        pos = 0
+        for batch in batches:
+            tbl = pa.Table.from_batches([batch])
+            n = tbl.num_rows
+            if n == 0:
+                continue
+            bounds = [int(i) for i in _series_starts(tbl, run_keys)] + [n]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                run = tbl.slice(a, b - a)
+                key = tuple(run.column(c)[0].as_py() for c in run_keys)
+                if key != current:
+                    current, pos = key, 0
+                    states = {s.output: (0.0, 0, 0, False) for s in specs}
+                is_carry = np.asarray(run.column("_carry").to_numpy(zero_copy_only=False), dtype=bool)
+                for i in np.flatnonzero(is_carry):
+                    for s in specs:
+                        states[s.output] = tuple(
+                            run.column(f"{s.output}__{x}")[int(i)].as_py() for x in ("y", "k", "n", "seeded"))
+                data = run.filter(pa.array(~is_carry)) if is_carry.any() else run
+                if data.num_rows == 0:
+                    continue
+                new = []
+                for s in specs:
+                    vals, out_null, states[s.output] = ewm_array(
+                        *_values(data, s.source), s.alpha, s.min_periods, states[s.output])
+                    new.append(_output(vals, out_null))
+                arrays = [_utc(data.column(c)) for c in names] + new
+                extra = [s.output for s in specs]
+                if not has_pos:
+                    arrays.append(pa.array(np.arange(pos, pos + data.num_rows, dtype=np.int64)))
+                    extra.append(POS)
+                pos += data.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in arrays],
+                    names=names + extra,
+                )
 
     schema = _out_schema(df, specs)
     if not has_pos:
         schema = schema.add(T.StructField(POS, T.LongType(), False))
-    return merged.groupBy(*by, CHUNK).applyInArrow(emit, schema)
+    ordered = merged.repartition(*[F.col(c) for c in run_keys]).sortWithinPartitions(
+        *run_keys, F.col("_carry").desc(), *sort_keys)
+    return ordered.mapInArrow(emit, schema)
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:

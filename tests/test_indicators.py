@@ -211,6 +211,24 @@ def test_small_arrow_batches_change_nothing(spark, sf0001):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_split_series_across_small_batches_equal_single_pass(spark, sf0001):
+    """Chunks that span many Arrow batches carry their state from batch to batch."""
+    bars = spark.read.parquet(f"{sf0001}/bars_15m.parquet")
+    cols = bars.columns + ["close_ema_20", "close_macd_dea", "close_rsi_14", "atr_14"]
+
+    def run(**kw):
+        out = ind.compute(bars, ema=[("close", 20)], macd=[("close", 12, 26, 9)], rsi=[("close", 14)],
+                          atr=[14], **kw)
+        return _rounded(out, cols)
+
+    single = run()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert run(chunk_rows=50) == single
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_appending_future_rows_keeps_past_values(spark):
     closes = [10, 12, 11, 14, 13, 13, 16, 12, 15, 17, 14, 13, 12, 18, 19, 20, 16, 15, 14, 13]
     short = ind.with_indicators(make_series(spark, closes[:12]))
