@@ -174,6 +174,25 @@ def summarize_array(x, null, alpha):
     return int(idx[0]), float(x[idx[0]]), c_acc, d_acc, int(size - 1 - idx[-1]), int(idx.size)
 
 
+def compose_summaries(a, b, alpha):
+    """Summary of a piece ``a`` of a chunk followed directly by the piece ``b``.
+
+    The first observation of ``b`` follows the last one of ``a`` after
+    ``trail(a) + lead(b)`` nulls; its update and then ``b``'s map are
+    composed after ``a``'s map.
+    """
+    la, fa, ca, da, ta, na = a
+    lb, fb, cb, db, tb, nb = b
+    if not na:
+        return la + lb, fb, cb, db, tb, nb
+    if not nb:
+        return la, fa, ca, da, ta + lb, na
+    u = (1.0 - alpha) ** (ta + lb + 1)
+    c = u / (u + alpha)
+    d = alpha * fb / (u + alpha)
+    return la, fa, cb * c * ca, cb * (c * da + d) + db, tb, na + nb
+
+
 def _from_list(xs):
     null = np.array([v is None for v in xs], dtype=bool)
     x = np.array([np.nan if v is None else float(v) for v in xs], dtype=np.float64)
@@ -342,19 +361,52 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
     has_pos = POS in df.columns
     sort_keys = [POS] if has_pos else keys
 
-    def summarize(tbl: pa.Table) -> pa.Table:
-        tbl = _sorted(tbl, sort_keys)
-        out = {c: [tbl.column(c)[0].as_py()] for c in by + [CHUNK]}
-        for s in specs:
-            lead, first, c_acc, d_acc, trail, cnt = summarize_array(*_values(tbl, s.source), s.alpha)
-            for suffix, v in zip(("lead", "first", "c", "d", "trail", "cnt"),
-                                 (lead, first, c_acc, d_acc, trail, cnt)):
-                out[f"{s.output}__{suffix}"] = [v]
-        return pa.Table.from_pydict(out, schema=pa.schema(
-            [pa.field(f.name, _arrow_type(f.dataType)) for f in summary_schema.fields]))
+    run_keys = by + [CHUNK]
+    summary_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in summary_schema.fields])
+    suffixes = ("lead", "first", "c", "d", "trail", "cnt")
+
+    def summarize(batches):
+        # Rows arrive clustered by (key, chunk) in series order; the pieces of a
+        # chunk in consecutive batches are composed, so no chunk is held whole.
+        current, acc = None, None
+        done: list[tuple] = []
+
+        def flush():
+            out = {c: [k[i] for k, _ in done] for i, c in enumerate(run_keys)}
+            for sp in specs:
+                for j, suffix in enumerate(suffixes):
+                    out[f"{sp.output}__{suffix}"] = [summ[sp.output][j] for _, summ in done]
+            done.clear()
+            return pa.Table.from_pydict(out, schema=summary_arrow).to_batches()
 
-    summaries = df.select(*by, CHUNK, *sort_keys, *sources).groupBy(*by, CHUNK).applyInArrow(
-        summarize, summary_schema
+        for batch in batches:
+            tbl = pa.Table.from_batches([batch])
+            n = tbl.num_rows
+            if n == 0:
+                continue
+            bounds = [int(i) for i in _series_starts(tbl, run_keys)] + [n]
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                run = tbl.slice(a, b - a)
+                key = tuple(run.column(c)[0].as_py() for c in run_keys)
+                piece = {sp.output: summarize_array(*_values(run, sp.source), sp.alpha) for sp in specs}
+                if key != current:
+                    if current is not None:
+                        done.append((current, acc))
+                    current, acc = key, piece
+                else:
+                    acc = {sp.output: compose_summaries(acc[sp.output], piece[sp.output], sp.alpha)
+                           for sp in specs}
+            if done:
+                yield from flush()
+        if current is not None:
+            done.append((current, acc))
+            yield from flush()
+
+    summaries = (
+        df.select(*by, CHUNK, *sort_keys, *sources)
+        .repartition(*[F.col(c) for c in run_keys])
+        .sortWithinPartitions(*run_keys, *sort_keys)
+        .mapInArrow(summarize, summary_schema)
     )
 
     carry_fields = [f for f in df.select(*by, CHUNK).schema.fields]
@@ -384,7 +436,6 @@ def _split_round(layout: SeriesLayout, specs: list[Ewm]) -> DataFrame:
 
     names = [f.name for f in df.schema.fields]
     merged = df.withColumn("_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
-    run_keys = by + [CHUNK]
 
     def emit(batches):
         # Rows arrive clustered by (key, chunk), each chunk's carry row first and

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators import indicators as ind
 from sparkbars.operators import series
-from sparkbars.operators.recurrence import ewm_array, ewm_segments, fold_summaries, run_ewm, summarize_ewm
+from sparkbars.operators.recurrence import (
+    compose_summaries,
+    ewm_array,
+    ewm_segments,
+    fold_summaries,
+    run_ewm,
+    summarize_array,
+    summarize_ewm,
+)
 from tests.bars import frame, ordered, series as make_series
 
 RISING = list(range(10, 25))
@@ -317,3 +325,21 @@ def test_many_series_at_once_match_one_by_one():
             assert (out_null[s:s + n] == one_null).all()
             shown = ~one_null
             np.testing.assert_allclose(vals[s:s + n][shown], one[shown], rtol=0, atol=1e-12)
+
+
+def test_summaries_of_two_pieces_compose_to_the_whole():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        n = int(rng.integers(2, 80))
+        x = rng.normal(5.0, 1.0, n)
+        null = rng.random(n) < rng.choice([0.0, 0.2, 0.6, 1.0])
+        alpha = float(rng.choice([2 / 21, 1 / 14, 0.5]))
+        cut = int(rng.integers(1, n))
+        whole = summarize_array(x, null, alpha)
+        parts = compose_summaries(summarize_array(x[:cut], null[:cut], alpha),
+                                  summarize_array(x[cut:], null[cut:], alpha), alpha)
+        assert (whole[0], whole[4], whole[5]) == (parts[0], parts[4], parts[5])
+        assert whole[1] == parts[1]
+        assert abs(whole[2] - parts[2]) < 1e-12 and abs(whole[3] - parts[3]) < 1e-12
