@@ -81,6 +81,21 @@ def compute(
         check_period(n)
 
     layout = plan_chunks(df, by, time_col, chunk_rows)
+    if layout.split and layout.hot is not None:
+        # Only the split keys take the chunked path; every other key runs in
+        # the single ordered pass. A key's rows all land on one side.
+        keys = F.broadcast(layout.hot)
+        cond = [layout.df[k].eqNullSafe(keys[k]) for k in layout.by]
+        parts = [
+            SeriesLayout(layout.df.join(keys, cond, "left_anti"), layout.by, time_col, False),
+            SeriesLayout(layout.df.join(keys, cond, "left_semi"), layout.by, time_col, True),
+        ]
+        runs = [_compute_on(df, part, sma, ema, wilder, macd, rsi, atr, by, time_col, position) for part in parts]
+        return runs[0].unionByName(runs[1])
+    return _compute_on(df, layout, sma, ema, wilder, macd, rsi, atr, by, time_col, position)
+
+
+def _compute_on(df, layout, sma, ema, wilder, macd, rsi, atr, by, time_col, position) -> DataFrame:
     win: dict = {}
     n_prev = 0
     lag_cols: set[str] = set()

@@ -44,6 +44,8 @@ class SeriesLayout:
     by: tuple[str, ...]
     time_col: str
     split: bool
+    # With ``split``: the (small, collected) table of the keys that were split.
+    hot: DataFrame | None = None
 
     @property
     def keys(self) -> list[str]:
@@ -96,7 +98,7 @@ def plan_chunks(
             F.coalesce(F.floor((t - F.col("_tmin")) / F.col("_width")), F.lit(-1)).cast("long")
         ),
     ).drop("_tmin", "_width")
-    return SeriesLayout(tagged.select(*df.columns, CHUNK), by, time_col, True)
+    return SeriesLayout(tagged.select(*df.columns, CHUNK), by, time_col, True, hot.select(*by))
 
 
 def with_halo(layout: SeriesLayout, n_prev: int, value_cols: list[str]) -> DataFrame:
