@@ -16,7 +16,7 @@ from sparkbars.llm.neighbours import with_next
 from sparkbars.llm.ngram_join import near_duplicates
 from sparkbars.llm.repeats import remove_repeats
 from sparkbars.llm.secret_scan import BASE_RULES, find_secrets
-from sparkbars.llm.shared_tables import shared_folder
+from sparkbars.llm.shared_tables import shared_folder, stored
 from sparkbars.llm.token_shards import read_documents, write_shards
 
 
@@ -83,13 +83,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     facts = pairs.select("doc_id", "next_id", n_chars.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"))
     versions = F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), edited.alias("text"))))
     prints = simhash.fingerprints(pairs.select("doc_id", versions.alias("v")).select("doc_id", "v.*"), ["doc_id", "is_edited"])
-    of = prints.groupBy("doc_id").agg(
-        *(
-            F.max(F.when(F.col("is_edited") == is_edited, F.col(word))).alias(prefix + word)
-            for is_edited, prefix in ((False, ""), (True, "edited_"))
-            for word in simhash.WORDS
-        )
+    versions = (
+        F.max(F.when(F.col("is_edited") == is_edited, F.col(word))).alias(prefix + word)
+        for is_edited, prefix in ((False, ""), (True, "edited_"))
+        for word in simhash.WORDS
     )
+    of = stored(prints.groupBy("doc_id").agg(*versions))  # read three times below
     following = of.select(F.col("doc_id").alias("next_id"), *(F.col(word).alias(f"next_{word}") for word in simhash.WORDS))
     asked = F.col("doc_id") % 50 == 0
     within = simhash.count_within(of, of.filter(asked))

@@ -5,27 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Borders taken from the ids' distribution; between two of them, ranges are equally wide.
+BORDERS = 64
+#: Rows in a range, on average.
+ROWS = 2000
 
-def with_next(docs: DataFrame, column: str, n_ranges: int = 128) -> DataFrame:
+
+def with_next(docs: DataFrame, column: str) -> DataFrame:
     """`doc_id` and `column` of each row with those of the row with the next smaller id, as `next_id` and `next_value`.
 
-    The row with the smallest id is followed by that with the largest. Ids are cut into `n_ranges` ranges of about equal
-    size; the largest row of each range is also sent to the range above it, as its last row.
+    The row with the smallest id is followed by that with the largest. Ids are cut into ranges of about ROWS rows, so
+    their number grows with the table; the largest row of each range is also sent to the range above it, as its last
+    row. Only those rows' ids are gathered, one for each range.
     """
     docs = docs.select("doc_id", column)
-    shares = [k / n_ranges for k in range(1, n_ranges)]
-    borders = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10_000)).first()[0] or []))
-    at = F.size(F.filter(F.array(*map(F.lit, borders)), lambda border: border <= F.col("doc_id"))) if borders else F.lit(0)
+    shares = [k / BORDERS for k in range(BORDERS + 1)]
+    borders, n_rows = docs.agg(F.percentile_approx("doc_id", shares, 10_000), F.count("doc_id")).first()
+    borders = sorted(set(borders or [0]))
+    finer = -(-n_rows // (len(borders) * ROWS)) or 1
+    values = F.array(*(F.lit(border).cast("long") for border in [*borders, borders[-1] + 1]))
+    coarse = F.greatest(F.size(F.filter(F.array(*map(F.lit, borders)), lambda border: border <= F.col("doc_id"))), F.lit(1))
+    low, high = F.element_at(values, coarse), F.element_at(values, coarse + 1)
+    part = F.floor((F.col("doc_id") - low) / (high - low) * finer)
+    at = coarse * finer + F.least(F.greatest(part, F.lit(0)), F.lit(finer - 1))
+
     tops = sorted(docs.select("doc_id", at.alias("range")).groupBy("range").agg(F.max("doc_id")).collect())
-    if not tops:
-        return docs.select("doc_id", column, F.col("doc_id").alias("next_id"), F.col(column).alias("next_value"))
-    above = [tops[(i + 1) % len(tops)][0] for i in range(len(tops))]
-    guest = F.create_map(*(F.lit(x) for (_, top), place in zip(tops, above) for x in (top, place)))
-    own = F.struct(at.cast("int").alias("range"), F.lit(False).alias("guest"))
-    places = F.array(own, F.struct(guest[F.col("doc_id")].cast("int").alias("range"), F.lit(True).alias("guest")))
-    placed = docs.select("doc_id", column, F.explode(places).alias("at")).filter("at.range is not null")
+    above = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
+    guests = F.broadcast(docs.sparkSession.createDataFrame(above, "doc_id long, above long"))
+    own = F.struct(at.alias("range"), F.lit(False).alias("guest"))
+    places = F.array(own, F.struct(F.col("above").alias("range"), F.lit(True).alias("guest")))
+    placed = docs.join(guests, "doc_id", "left").select("doc_id", column, F.explode(places).alias("at"))
     order = Window.partitionBy("at.range").orderBy("at.guest", F.desc("doc_id"))
-    following = placed.select(
+    following = placed.filter("at.range is not null").select(
         "doc_id", column, F.lead("doc_id").over(order).alias("next_id"), F.lead(column).over(order).alias("next_value"), "at.guest"
     )
     return following.filter("not guest").drop("guest")
