@@ -91,10 +91,10 @@ def mix_sources(
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64("block", "pass", F.lit(seed)), "block")
     before = F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n")
     planned = planned.withColumn("before", before).filter(F.col("before") < (F.col("passes") - F.col("pass")) * F.col("tokens"))
-    slot = (F.col("pass") + F.col("before") / F.col("tokens")) / F.col("passes")
-    readings = planned.groupBy(F.col("source").alias("of"), F.col("block").alias("in")).agg(
-        F.collect_list(F.struct("pass", slot.alias("slot"), (F.col("n") / F.col("tokens") / F.col("passes")).alias("width"))).alias("readings")
-    )
+    read = F.sum("n").over(Window.partitionBy("source"))
+    slot = (F.col("pass") * F.col("tokens") + F.col("before")) / read
+    planned = planned.select("source", "block", F.struct("pass", slot.alias("slot"), (F.col("n") / read).alias("width")).alias("reading"))
+    readings = planned.groupBy(F.col("source").alias("of"), F.col("block").alias("in")).agg(F.collect_list("reading").alias("readings"))
     place = F.pmod(F.xxhash64("doc_id", "reading.pass", F.lit(seed + 1)), F.lit(1 << 20)) / F.lit(1 << 20)
     joined = docs.join(readings, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("in")))
     return joined.select(*(docs[c] for c in docs.columns), F.explode("readings").alias("reading")).select(
