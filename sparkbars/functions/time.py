@@ -60,7 +60,10 @@ def local_midnight_utc(date_text: str, offset: str = MARKET_OFFSET, days: int =
     Computed on the driver so that filters on ``bob`` are literals that reach
     the Parquet scan as pushed filters.
     """
-    d = _dt.date.fromisoformat(date_text) + _dt.timedelta(days=days)
+    d = _dt.date.fromisoformat(date_text)
+    if days > (_dt.date.max - d).days:  # no later instant can be written
+        return _dt.datetime.max.replace(tzinfo=_dt.timezone.utc)
+    d += _dt.timedelta(days=days)
     tz = _dt.timezone(_dt.timedelta(seconds=offset_seconds(offset)))
     return _dt.datetime(d.year, d.month, d.day, tzinfo=tz).astimezone(_dt.timezone.utc)
 

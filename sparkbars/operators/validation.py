@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOL_PATTERN = r"^[0-9]{6}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SYMBOL_PATTERN = r"^[0-9]{6}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 REQUEST_FREQS = ["15m", "1d"]
 
 

@@ -40,7 +40,7 @@ DECLARED = [
 DECLARED_NAMES = [n for n, _ in DECLARED]
 STANDARD_HEADER = ",".join(DECLARED_NAMES)
 
-# A path's parent directory must be exactly eight ASCII digits: the trading day.
+# A path's parent directory must be exactly eight ASCII digits: the market day.
 DAY_DIR_PATTERN = r"(?:^|/)([0-9]{8})/[^/]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INT_PATTERN = r"^[+-]?[0-9]+$"

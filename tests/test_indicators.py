@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,8 @@ from sparkbars.operators.recurrence import (
 )
 from tests.bars import frame, ordered, series as make_series
 
-RISING = list(range(10, 25))
-FALLING = list(range(24, 9, -1))
+UP = [4.0, 4.5, 5.5, 5.75, 6.5, 8.0, 8.25, 9.0]
+DOWN = [30.0, 28.0, 27.5, 25.0, 24.0, 21.0, 20.5, 18.0]
 
 
 def values(df, col):
@@ -30,56 +31,40 @@ def n_null(vals):
     return sum(v is None for v in vals)
 
 
-def test_sma_warmup_and_value(spark):
-    out = values(ind.add_sma(make_series(spark, RISING), "close", 3), "close_sma_3")
-    assert out[:2] == [None, None]
-    assert n_null(out) == 2
-    assert out[2] == pytest.approx(11.0)
+def rounded(df, col):
+    return [None if v is None else round(v, 6) for v in values(df, col)]
 
 
-def test_ema_warmup_counts(spark):
-    df = make_series(spark, RISING)
-    assert n_null(values(ind.add_ema(df, "close", 3), "close_ema_3")) == 2
-    assert n_null(values(ind.add_ema(df, "close", 5), "close_ema_5")) == 4
+def test_moving_averages(spark):
+    df = make_series(spark, UP)
+    assert rounded(ind.add_sma(df, "close", 3), "close_sma_3") == [
+        None, None, 4.666667, 5.25, 5.916667, 6.75, 7.583333, 8.416667]
+    assert rounded(ind.add_ema(df, "close", 3), "close_ema_3") == [
+        None, None, 4.875, 5.3125, 5.90625, 6.953125, 7.601562, 8.300781]
 
 
-def test_macd_columns_warmup_and_sign(spark):
-    df = make_series(spark, RISING)
-    out = ind.add_macd(df, "close", 3, 5, 3)
+def test_macd_columns_follow_the_input(spark):
+    df = make_series(spark, UP)
+    out = ind.add_macd(df, "close", 2, 4, 2)
     assert out.columns == df.columns + ["close_macd_diff", "close_macd_dea", "close_macd_bar"]
     diff = values(out, "close_macd_diff")
-    assert diff[:4] == [None] * 4 and diff[4] is not None
-    assert diff[-1] > 0
+    assert n_null(diff) == 3 and all(v > 0 for v in diff[3:])
 
 
-def test_rsi_rising_series(spark):
-    out = values(ind.add_rsi(make_series(spark, RISING), "close", 5), "close_rsi_5")
-    assert n_null(out) == 5
-    assert out[-1] > 90
-    assert all(0 <= v <= 100 for v in out if v is not None)
+def test_rsi_is_at_its_ends_without_losses_or_gains(spark):
+    both = make_series(spark, UP, "UP").unionByName(make_series(spark, DOWN, "DOWN"))
+    assert rounded(ind.add_rsi(both, "close", 4), "close_rsi_4") == [None] * 4 + [0.0] * 4 + [None] * 4 + [100.0] * 4
 
 
-def test_atr_warmup_value_and_columns(spark):
-    df = make_series(spark, RISING)
-    out = ind.add_atr(df, 3)
-    assert out.columns == df.columns + ["atr_3"]
-    vals = values(out, "atr_3")
-    assert vals[:2] == [None, None]
-    assert abs(vals[-1] - 1.5) / 1.5 < 0.05
+def test_atr(spark):
+    assert rounded(ind.add_atr(make_series(spark, UP), 2), "atr_2") == [
+        None, 1.0, 1.25, 1.125, 1.1875, 1.59375, 1.296875, 1.273438]
 
 
-def test_symbols_do_not_influence_each_other(spark):
-    both = make_series(spark, RISING, "TEST").unionByName(make_series(spark, FALLING, "OTHER"))
-    sma = ind.add_sma(both, "close", 3)
-    by_symbol = {}
-    for r in ordered(sma):
-        by_symbol.setdefault(r["symbol"], []).append(r["close_sma_3"])
-    assert by_symbol["TEST"][:2] == [None, None] and by_symbol["OTHER"][:2] == [None, None]
-    assert by_symbol["TEST"][2] == pytest.approx(11.0)
-    assert by_symbol["OTHER"][2] == pytest.approx(23.0)
-    rsi = ind.add_rsi(both, "close", 5)
-    last = {r["symbol"]: r["close_rsi_5"] for r in ordered(rsi)}
-    assert last["TEST"] > 70 and last["OTHER"] < 30
+def test_each_symbol_has_its_own_average(spark):
+    both = make_series(spark, UP, "UP").unionByName(make_series(spark, DOWN, "DOWN"))
+    sma = rounded(ind.add_sma(both, "close", 3), "close_sma_3")
+    assert sma[:4] == [None, None, 28.5, 26.833333] and sma[8:12] == [None, None, 4.666667, 5.25]
 
 
 # Exact values for closes 10, 12, 11, 14, 13, 13, 16, 12 (high/low = close +/- 0.5), to 6 decimals.
@@ -108,17 +93,14 @@ def test_exact_values(spark, chunk_rows):
     assert [round(v, 6) for v in tr] == EXACT_TR
 
 
-def test_rising_series_last_row(spark):
-    df = make_series(spark, RISING)
-    out = ind.compute(df, ema=[("close", 3), ("close", 5)], macd=[("close", 3, 5, 3)], rsi=[("close", 5)], atr=[3])
+def test_last_row_equals_pandas(spark):
+    out = ind.compute(make_series(spark, DOWN), ema=[("close", 3), ("close", 5)], macd=[("close", 3, 5, 3)])
+    close = pd.Series(DOWN)
+    fast, slow = (close.ewm(span=n, adjust=False).mean() for n in (3, 5))
     last = ordered(out)[-1]
-    assert round(last["close_ema_3"], 6) == 23.000061
-    assert round(last["close_ema_5"], 6) == 22.006851
-    assert round(last["close_macd_diff"], 6) == 0.993210
-    assert round(last["close_macd_dea"], 6) == 0.987050
-    assert round(last["close_macd_bar"], 6) == 0.012320
-    assert last["close_rsi_5"] == 100.0
-    assert round(last["atr_3"], 6) == 1.498287
+    assert last["close_ema_3"] == pytest.approx(fast.iloc[-1])
+    assert last["close_ema_5"] == pytest.approx(slow.iloc[-1])
+    assert last["close_macd_diff"] == pytest.approx((fast - slow).iloc[-1])
 
 
 def test_flat_series(spark):
@@ -167,12 +149,12 @@ def test_nulls_are_not_nan(spark):
 
 def test_period_below_one_is_rejected(spark):
     with pytest.raises(ValueError):
-        ind.add_sma(make_series(spark, RISING), "close", 0)
+        ind.add_sma(make_series(spark, UP), "close", 0)
 
 
 def test_colliding_macd_names_are_rejected(spark):
     with pytest.raises(ValueError):
-        ind.compute(make_series(spark, RISING), macd=[("close", 12, 26, 9), ("close", 6, 13, 5)])
+        ind.compute(make_series(spark, UP), macd=[("close", 12, 26, 9), ("close", 6, 13, 5)])
 
 
 def test_two_macds_in_one_pass_equal_separate_calls(spark, sf0001):

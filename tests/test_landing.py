@@ -134,6 +134,28 @@ def test_overwrite_keeps_years_absent_from_input(spark, tree):
     assert report["15m/year=2026/month=202601"] == "written"
 
 
+def test_overwrite_adds_to_years_that_it_does_not_replace(spark):
+    """A line of 2023 in a 2024 folder joins the stored rows of 2023, once, however often the run is repeated."""
+    root = tempfile.mkdtemp(prefix="sparkbars-tree-")
+    store = tempfile.mkdtemp(prefix="sparkbars-store-")
+    old = [line(f"2023-05-{day:02d}", 9, 30, "7.0", "7.5", eob_hh=15, eob_mm=0) for day in range(8, 13)]
+    write(root, "1d/2023/202305/20230512/all.csv", "\n".join([STD, *old]) + "\n")
+    ingest.ingest(spark, landing.read_landing_tree(spark, root, ("1d",)), store, freq="1d").collect()
+    mixed = [line("2024-03-04", 9, 30, "8.0", "8.5", eob_hh=15, eob_mm=0),
+             line("2023-12-29", 9, 30, "8.1", "8.6", eob_hh=15, eob_mm=0)]
+    write(root, "1d/2024/202403/20240304/all.csv", "\n".join([STD, *mixed]) + "\n")
+    files = landing.read_landing_tree(spark, root, ("1d",)).where(F.col("path").contains("/2024/"))
+    reports = [
+        {r["partition_path"]: (r["status"], r["n_rows"])
+         for r in ingest.ingest(spark, files, store, freq="1d", mode="overwrite").collect()}
+        for _ in range(2)
+    ]
+    assert reports[0] == {"1d/year=2023": ("written", 1), "1d/year=2024": ("written", 1)}
+    assert reports[1] == {"1d/year=2023": ("kept", None), "1d/year=2024": ("written", 1)}
+    days = sorted(r["bob"].date().isoformat() for r in ingest.read_store(spark, store, "1d").collect())
+    assert days == [*(f"2023-05-{day:02d}" for day in range(8, 13)), "2023-12-29", "2024-03-04"]
+
+
 def test_no_input_is_a_noop(spark, tree):
     files = landing.read_landing_tree(spark, tree).where(F.lit(False))
     root = tempfile.mkdtemp(prefix="sparkbars-store-")
