@@ -88,11 +88,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         for is_edited, prefix in ((False, ""), (True, "edited_"))
         for word in simhash.WORDS
     )
-    of = stored(prints.groupBy("doc_id").agg(*versions))  # read three times below
+    of = stored(facts.join(prints.groupBy("doc_id").agg(*versions), "doc_id"))  # read three times below
     following = of.select(F.col("doc_id").alias("next_id"), *(F.col(word).alias(f"next_{word}") for word in simhash.WORDS))
     asked = F.col("doc_id") % 50 == 0
     within = simhash.count_within(of, of.filter(asked))
-    joined = facts.join(of, "doc_id").join(following, "next_id").join(within, list(simhash.WORDS), "left")
+    joined = of.join(following, "next_id").join(within, list(simhash.WORDS), "left")
 
     def likeness(prefix: str):
         words = (*simhash.WORDS, *(prefix + word for word in simhash.WORDS))

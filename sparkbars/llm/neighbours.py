@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkbars.llm.shared_tables import stored
+
 #: Borders taken from the ids' distribution; between two of them, ranges are equally wide.
 BORDERS = 64
 #: Rows in a range, on average.
-ROWS = 2000
+ROWS = 1000
 
 
 def with_next(docs: DataFrame, column: str) -> DataFrame:
@@ -16,7 +18,7 @@ def with_next(docs: DataFrame, column: str) -> DataFrame:
 
     The row with the smallest id is followed by that with the largest. Ids are cut into ranges of about ROWS rows, so
     their number grows with the table; the largest row of each range is also sent to the range above it, as its last
-    row. Only those rows' ids are gathered, one for each range.
+    row. Those rows' ids are broadcast: 16 bytes for every ROWS rows.
     """
     docs = docs.select("doc_id", column)
     shares = [k / BORDERS for k in range(BORDERS + 1)]
@@ -29,9 +31,14 @@ def with_next(docs: DataFrame, column: str) -> DataFrame:
     part = F.floor((F.col("doc_id") - low) / (high - low) * finer)
     at = coarse * finer + F.least(F.greatest(part, F.lit(0)), F.lit(finer - 1))
 
-    tops = sorted(docs.select("doc_id", at.alias("range")).groupBy("range").agg(F.max("doc_id")).collect())
-    above = [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)]
-    guests = F.broadcast(docs.sparkSession.createDataFrame(above, "doc_id long, above long"))
+    ids = docs.select("doc_id", coarse.alias("coarse"), at.alias("range"))
+    tops = stored(ids.groupBy("coarse", "range").agg(F.max("doc_id").alias("doc_id")))
+    lowest = sorted(tops.groupBy("coarse").agg(F.min("range")).collect())  # a row for each border at most
+    if not lowest:
+        return docs.select("doc_id", column, F.col("doc_id").alias("next_id"), F.col(column).alias("next_value"))
+    after = F.create_map(*(F.lit(x) for i, (place, _) in enumerate(lowest) for x in (place, lowest[(i + 1) % len(lowest)][1])))
+    above = F.coalesce(F.lead("range").over(Window.partitionBy("coarse").orderBy("range")), after[F.col("coarse")])
+    guests = F.broadcast(tops.select("doc_id", above.alias("above")))
     own = F.struct(at.alias("range"), F.lit(False).alias("guest"))
     places = F.array(own, F.struct(F.col("above").alias("range"), F.lit(True).alias("guest")))
     placed = docs.join(guests, "doc_id", "left").select("doc_id", column, F.explode(places).alias("at"))
