@@ -16,12 +16,17 @@ so parsing stays in the JVM.
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkbars.functions.time import local_year, parse_offset_time
 
+log = logging.getLogger(__name__)
+
 # Declared columns of a landing file and their types, in the standard order.
 DECLARED = [
     ("exchange", "string"),
@@ -58,16 +63,20 @@ def read_landing_tree(spark: SparkSession, root: str, freqs: tuple[str, ...] = (
     """Files under ``root/<freq>/`` as landing rows, with paths relative to ``root``.
 
     Directories are handed to the reader, which lists them in parallel; no
-    file list passes through the driver.
+    file list passes through the driver. A missing frequency folder is
+    reported in the log and gives no rows.
     """
     root = root.rstrip("/")
-    frames = []
+    frames = [spark.createDataFrame([], LANDING_SCHEMA)]
     for freq in freqs:
-        df = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(f"{root}/{freq}")
-        )
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        try:
+            df = reader.load(f"{root}/{freq}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("no landing folder %s/%s", root, freq)
+            continue
         rel = F.regexp_extract(F.col("path"), rf"(?:^|/)({freq}/.*)$", 1)
         frames.append(df.select(
             rel.alias("path"),

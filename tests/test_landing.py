@@ -156,6 +156,13 @@ def test_overwrite_adds_to_years_that_it_does_not_replace(spark):
     assert days == [*(f"2023-05-{day:02d}" for day in range(8, 13)), "2023-12-29", "2024-03-04"]
 
 
+def test_missing_frequency_folder_gives_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="sparkbars-tree-")
+    assert landing.read_landing_tree(spark, root).collect() == []
+    write(root, "1d/2024/202403/20240304/all.csv", STD + "\n")
+    assert [r["freq"] for r in landing.read_landing_tree(spark, root).collect()] == ["1d"]
+
+
 def test_no_input_is_a_noop(spark, tree):
     files = landing.read_landing_tree(spark, tree).where(F.lit(False))
     root = tempfile.mkdtemp(prefix="sparkbars-store-")
