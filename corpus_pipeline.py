@@ -12,7 +12,7 @@ from sparkbars.llm.jobs import language_model, token_files
 from sparkbars.llm.language import drop_unidentified
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.ngram_join import keep_one_of_each
-from sparkbars.llm.shared_tables import stored
+from sparkbars.llm.shared_tables import aside, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Read every source at least once and small ones up to twice; a document has a row for each reading."""
-    return mix_sources(docs).drop("pass", "slot")
+    return aside(docs, ("pass", "slot"), mix_sources)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

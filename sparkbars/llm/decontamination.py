@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sparkbars.llm.shared_tables import stored
+from sparkbars.llm.shared_tables import aside, stored
 from sparkbars.llm.suffix_automaton import SuffixAutomaton
 from sparkbars.llm.text_bytes import mix, pieces, text_bytes, words
 
@@ -159,4 +159,34 @@ def contaminated(share: int = 20) -> F.Column:
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Drop the documents of which benchmark passages make up 5 % or more; the others stay as they are."""
-    return find_overlap(docs, items).filter(~contaminated()).drop("overlap")
+    return aside(docs, ("overlap",), lambda rows: find_overlap(rows, items).filter(~contaminated()))
+
+
+def cut_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Drop documents like `remove_contaminated`, and cut what benchmark passages the others hold out of their texts.
+
+    A passage goes from its first word up to the next word that stays. Texts without passages, null ones too, and all
+    other columns stay as they are.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch, "text"):
+                column = part.column("text")
+                data, offsets = text_bytes(column)
+                spans, _ = words(data, offsets)
+                texts = column.to_pylist()
+                for i, row in enumerate(part.column("overlap").to_pylist()):
+                    if row["hits"]:
+                        starts = np.append(spans.start[spans.first[i] : spans.first[i + 1]], offsets[i + 1])
+                        kept = np.ones(offsets[i + 1] - offsets[i], bool)
+                        for run in row["hits"]:
+                            kept[starts[run["start"]] - offsets[i] : starts[run["end"]] - offsets[i]] = False
+                        texts[i] = data[offsets[i] : offsets[i + 1]][kept].tobytes().decode()
+                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, column.type))
+
+    def step(rows: DataFrame) -> DataFrame:
+        found = find_overlap(rows, items).filter(~contaminated())
+        return found.mapInArrow(cut, found.schema)
+
+    return aside(docs, ("overlap",), step)

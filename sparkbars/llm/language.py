@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sparkbars.llm.shared_tables import aside
 from sparkbars.llm.suffix_automaton import SuffixAutomaton
 from sparkbars.llm.text_bytes import pieces, text_bytes, words
 
@@ -141,4 +142,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] |
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Drop documents without any text in letters; the others stay as they are."""
-    return identify_languages(docs, model).filter(F.col("language.lang") != UNKNOWN).drop("language")
+    return aside(docs, ("language",), lambda rows: identify_languages(rows, model).filter(F.col("language.lang") != UNKNOWN))

@@ -7,7 +7,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.llm.shared_tables import stored
+from sparkbars.llm.shared_tables import free_name, stored
 
 #: Blocks of a source; a document's block follows from the hash of its id.
 BLOCKS = 256
@@ -74,6 +74,7 @@ def mix_sources(
     names are replaced. Rows without a source are a source of their own; repeated rows are read like any others.
     """
     docs = docs.drop("pass", "slot")
+    of, within, readings, reading = (free_name(docs, name) for name in ("of", "in", "readings", "reading"))
     block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")
     size = word_count() if tokens is None else tokens
     blocks = stored(docs.groupBy("source", block.alias("block")).agg(F.sum(size).cast("double").alias("n")))
@@ -94,9 +95,9 @@ def mix_sources(
     read = F.sum("n").over(Window.partitionBy("source"))
     slot = (F.col("pass") * F.col("tokens") + F.col("before")) / read
     planned = planned.select("source", "block", F.struct("pass", slot.alias("slot"), (F.col("n") / read).alias("width")).alias("reading"))
-    readings = planned.groupBy(F.col("source").alias("of"), F.col("block").alias("in")).agg(F.collect_list("reading").alias("readings"))
-    place = F.pmod(F.xxhash64("doc_id", "reading.pass", F.lit(seed + 1)), F.lit(1 << 20)) / F.lit(1 << 20)
-    joined = docs.join(readings, F.col("source").eqNullSafe(F.col("of")) & (block == F.col("in")))
-    return joined.select(*(docs[c] for c in docs.columns), F.explode("readings").alias("reading")).select(
-        *docs.columns, "reading.pass", (F.col("reading.slot") + F.col("reading.width") * place).alias("slot")
+    planned = planned.groupBy(F.col("source").alias(of), F.col("block").alias(within)).agg(F.collect_list("reading").alias(readings))
+    place = F.pmod(F.xxhash64("doc_id", f"{reading}.pass", F.lit(seed + 1)), F.lit(1 << 20)) / F.lit(1 << 20)
+    joined = docs.join(planned, docs["source"].eqNullSafe(F.col(of)) & (block == F.col(within)))
+    return joined.select(*docs.columns, F.explode(readings).alias(reading)).select(
+        *docs.columns, f"{reading}.pass", (F.col(f"{reading}.slot") + F.col(f"{reading}.width") * place).alias("slot")
     )

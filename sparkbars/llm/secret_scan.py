@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkbars.llm.shared_tables import free_name
+
 
 class Rule(NamedTuple):
     """A kind of secret. If `group` is given, matches with fewer than `least` characters in it are dropped."""
@@ -140,13 +142,15 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     texts in which the index finds their trigrams. A null text has no secrets. Rows with equal ids are searched one by
     one. A column `secrets` is replaced.
     """
-    docs = docs.drop("secrets", "kinds")
+    docs = docs.drop("secrets")
+    kinds = free_name(docs, "kinds")
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     indexed = {kind: query for kind, query in queries.items() if query}
     if indexed:
-        docs = docs.join(_candidates(docs.select("doc_id", "text"), indexed), "doc_id", "left")
+        candidates = _candidates(docs.select("doc_id", "text"), indexed).withColumnRenamed("kinds", kinds)
+        docs = docs.join(candidates, "doc_id", "left")
     found = []
     for place, rule in enumerate(rules):
-        candidate = F.array_contains("kinds", rule.kind) if rule.kind in indexed else F.col("text").rlike(rule.pattern)
+        candidate = F.array_contains(kinds, rule.kind) if rule.kind in indexed else F.col("text").rlike(rule.pattern)
         found.append(F.when(candidate, _matches(rule, place)).otherwise(F.array().cast(SPANS)))
-    return docs.withColumn("secrets", F.array_sort(F.concat(*found))).drop("kinds")
+    return docs.withColumn("secrets", F.array_sort(F.concat(*found))).drop(kinds)

@@ -1,9 +1,10 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and names of intermediate columns."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +29,18 @@ def stored(frame: DataFrame) -> DataFrame:
     path = shared_folder(frame.sparkSession)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of the table has it in any case of letters."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def aside(docs: DataFrame, names: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that adds columns called `names`, and drop those; the table's own columns of these names stay."""
+    spare = {column: free_name(docs, column.lower()) for column in docs.columns if column.lower() in names}
+    done = step(docs.withColumnsRenamed(spare)).drop(*names)
+    return done.withColumnsRenamed({other: column for column, other in spare.items()})
