@@ -18,15 +18,17 @@ from sparkbars.sources.store import work_dir
 TYPED_COLUMNS = [n for n, _ in landing.DECLARED]
 
 
-def typed_scan(catalog: DataFrame, header: str | None = landing.STANDARD_HEADER) -> DataFrame:
-    """Stored lines of catalogued files, typed and bound by name, with their path.
+def typed_scan(catalog: DataFrame, quarantine: str, header: str | None = landing.STANDARD_HEADER) -> DataFrame:
+    """Storable lines of catalogued files, typed and bound by name, with their path.
 
     With ``header`` only files whose header is exactly that text are read;
-    None reads every layout.
+    None reads every layout. The other lines are appended to the table at
+    ``quarantine`` with their reason.
     """
     if header is not None:
         catalog = catalog.where(landing.header_text(F.col("content")) == F.lit(header))
-    return landing.parse_lines(catalog).where(F.col("reason").isNull()).select(*TYPED_COLUMNS, "path")
+    staging = work_dir(catalog.sparkSession, "typed-scan")
+    return landing.storable_lines(catalog, staging, quarantine).select(*TYPED_COLUMNS, "path")
 
 
 def bar_times(catalog: DataFrame) -> DataFrame:
@@ -96,12 +98,16 @@ def header_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_census(landing.file_catalog(landing_files(spark, data_dir)))
 
 
-def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_scan(landing.file_catalog(landing_files(spark, data_dir), "15m"))
+def csv_typed_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """15-minute bars of files with the standard header; bad lines go to ``quarantine`` (default: a work folder)."""
+    catalog = landing.file_catalog(landing_files(spark, data_dir), "15m")
+    return typed_scan(catalog, quarantine or work_dir(spark, "quarantine"))
 
 
-def csv_drift_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_scan(landing.file_catalog(landing_files(spark, data_dir), "15m"), header=None)
+def csv_drift_scan(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """15-minute bars of files with any header; bad lines go to ``quarantine`` (default: a work folder)."""
+    catalog = landing.file_catalog(landing_files(spark, data_dir), "15m")
+    return typed_scan(catalog, quarantine or work_dir(spark, "quarantine"), header=None)
 
 
 def parse_bar_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,12 +59,22 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
-def read_landing_tree(spark: SparkSession, root: str, freqs: tuple[str, ...] = ("15m", "1d")) -> DataFrame:
+def read_landing_tree(
+    spark: SparkSession,
+    root: str,
+    freqs: tuple[str, ...] = ("15m", "1d"),
+    skip_years: frozenset[int] | set[int] = frozenset(),
+) -> DataFrame:
     """Files under ``root/<freq>/`` as landing rows, with paths relative to ``root``.
 
     Directories are handed to the reader, which lists them in parallel; no
     file list passes through the driver. A missing frequency folder is
-    reported in the log and gives no rows.
+    reported in the log and gives no rows. ``content`` is null for a file that
+    is not UTF-8.
+
+    With ``skip_years`` only files in day directories of other years are read:
+    the tree is listed first, without opening a file, and the reader gets the
+    remaining day directories.
     """
     root = root.rstrip("/")
     frames = [spark.createDataFrame([], LANDING_SCHEMA)]
@@ -77,13 +87,20 @@ def read_landing_tree(spark: SparkSession, root: str, freqs: tuple[str, ...] = (
                 raise
             log.warning("no landing folder %s/%s", root, freq)
             continue
+        if skip_years:
+            day_dir = F.regexp_extract("path", r"^(.*/[0-9]{8})/[^/]+$", 1).alias("day_dir")
+            year = F.substring(F.substring_index("day_dir", "/", -1), 1, 4).cast("int")
+            days = df.select(day_dir).distinct().where((F.col("day_dir") != "") & ~year.isin(*skip_years)).collect()
+            if not days:
+                continue
+            df = reader.load(sorted(r["day_dir"] for r in days))
         rel = F.regexp_extract(F.col("path"), rf"(?:^|/)({freq}/.*)$", 1)
         frames.append(df.select(
             rel.alias("path"),
             F.lit(freq).alias("freq"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
-            F.decode(F.col("content"), "UTF-8").alias("content"),
+            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
         ))
     out = frames[0]
     for f in frames[1:]:
@@ -134,7 +151,8 @@ def data_lines(catalog: DataFrame) -> DataFrame:
     ``line_no`` counts data lines from 1 in file order, blank lines not
     counted; ``line`` has its CR removed; ``_names`` is the file's header and
     ``_i_<column>`` the 1-based position of each declared column in it (0
-    when absent), located once per file.
+    when absent), located once per file. A file without readable content has
+    one row, whose ``line_no`` and ``line`` are null.
     """
     lines = _lines(F.col("content"))
     body = F.filter(
@@ -142,6 +160,7 @@ def data_lines(catalog: DataFrame) -> DataFrame:
                     lambda x: F.regexp_replace(x, "\r$", "")),
         lambda x: x != "",
     )
+    body = F.when(F.col("content").isNull(), F.array(F.lit(None).cast("string"))).otherwise(body)
     keep = [c for c in catalog.columns if c != "content"]
     files = catalog.withColumn("_names", F.split(header_text(F.col("content")), ",", -1))
     files = files.withColumns(
@@ -149,7 +168,7 @@ def data_lines(catalog: DataFrame) -> DataFrame:
     )
     idx = [f"_i_{n}" for n in DECLARED_NAMES]
     return files.select(*keep, "_names", *idx, F.posexplode(body).alias("_pos", "line")).select(
-        *keep, "_names", *idx, (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+        *keep, "_names", *idx, F.when(F.col("line").isNotNull(), F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
@@ -175,7 +194,7 @@ def parse_lines(catalog: DataFrame) -> DataFrame:
     """Bind every data line to the declared columns by header name and type it.
 
     Adds the declared columns, ``bob_text``/``eob_text`` and ``reason``:
-    ``bad_time`` when bob or eob is not ``yyyy-MM-dd HH:mm:ss+HH:MM`` with a
+    ``unreadable_file`` for a file without readable content, ``bad_time`` when bob or eob is not ``yyyy-MM-dd HH:mm:ss+HH:MM`` with a
     real date and hour, else ``bad_number`` when a non-empty numeric field
     does not parse, else ``bad_field_count`` when the line's field count
     differs from the header's; null for a line that can be stored.
@@ -198,7 +217,8 @@ def parse_lines(catalog: DataFrame) -> DataFrame:
             pattern = DOUBLE_PATTERN if kind == "double" else INT_PATTERN
             typed[name] = F.when(t.rlike(pattern), t.try_cast(kind))
     reason = (
-        F.when(parse_offset_time(text("bob")).isNull() | parse_offset_time(text("eob")).isNull(),
+        F.when(F.col("line").isNull(), F.lit("unreadable_file"))
+        .when(parse_offset_time(text("bob")).isNull() | parse_offset_time(text("eob")).isNull(),
                F.lit("bad_time"))
         .when(_bad_number(F.col("_names"), F.col("_fields")), F.lit("bad_number"))
         .when(F.size("_fields") != F.size("_names"), F.lit("bad_field_count"))
@@ -215,3 +235,15 @@ def stored_rows(parsed: DataFrame) -> DataFrame:
 def quarantined(parsed: DataFrame) -> DataFrame:
     """Lines that cannot be stored: path, line number, reason and the raw line."""
     return parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
+
+
+def storable_lines(catalog: DataFrame, staging: str, quarantine: str) -> DataFrame:
+    """Parse files once into ``staging`` and return the lines that can be stored.
+
+    The others are appended to the Parquet table ``quarantine``: path,
+    line_no, reason, line and the time of the run, ``quarantined_at``.
+    """
+    parse_lines(catalog).select("path", "month", "line_no", "reason", "line", *DECLARED_NAMES).write.parquet(staging)
+    staged = catalog.sparkSession.read.parquet(staging)
+    quarantined(staged).withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
+    return staged.where(F.col("reason").isNull()).drop("reason", "line")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
-import logging
 import tempfile
 import uuid
 
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.time import local_midnight_utc
 
-log = logging.getLogger(__name__)
-
 FREQS = ("15m", "1d")
 PARTITIONS = {"15m": ["year", "month"], "1d": ["year"]}
 
@@ -36,9 +33,8 @@ def check_freq(freq: str) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder; if the
-    session has none (a local session), one is created and set, and a warning
-    says so.
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder; a local
+    session without one gets a temporary folder.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -47,8 +43,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     else:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not sc.master.startswith("local"):
+                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
             base = tempfile.mkdtemp(prefix="sparkbars-")
-            log.warning("spark.checkpoint.dir is unset; using %s, which only works on one machine", base)
         sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 

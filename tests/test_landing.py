@@ -75,7 +75,10 @@ def test_catalogue_ignores_non_day_directories(spark, tree):
 
 def test_values_bind_by_header_name(spark, tree):
     files = landing.read_landing_tree(spark, tree)
-    rows = typed_scan(landing.file_catalog(files, "15m"), header=None).collect()
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="sparkbars-scan-"), "quarantine")
+    rows = typed_scan(landing.file_catalog(files, "15m"), quarantine, header=None).collect()
+    bad = spark.read.parquet(quarantine).collect()
+    assert [(r["path"], r["line_no"], r["reason"]) for r in bad] == [("15m/2024/202401/20240104/000001.csv", 2, "bad_time")]
     swapped = [r for r in rows if r["path"].endswith("20240104/000001.csv")]
     assert len(swapped) == 1 and (swapped[0]["open"], swapped[0]["close"]) == (10.1, 10.6)
     no_seq = [r for r in rows if "20240103" in r["path"]][0]
@@ -167,3 +170,45 @@ def test_no_input_is_a_noop(spark, tree):
     files = landing.read_landing_tree(spark, tree).where(F.lit(False))
     root = tempfile.mkdtemp(prefix="sparkbars-store-")
     assert ingest.ingest(spark, files, root, freq="15m").collect() == []
+
+
+def test_stopped_run_is_resumed_in_the_same_mode(spark, tree, monkeypatch):
+    """A run that stops while it inserts leaves a part of its rows; the next one completes them, a third writes nothing."""
+    whole, root = (tempfile.mkdtemp(prefix="sparkbars-store-") for _ in range(2))
+    ingest.ingest(spark, tree, whole).collect()
+    early = landing.read_landing_tree(spark, tree).where(F.col("path").contains("1d/2023"))
+    ingest.ingest(spark, early, root).collect()
+    insert = ingest._insert
+
+    def stop_half_way(spark, rows, table, freq, overwrite):
+        insert(spark, rows.where(F.col("bob") < "2024-01-04"), table, freq, overwrite)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest, "_insert", stop_half_way)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.ingest(spark, tree, root)
+    monkeypatch.undo()
+    assert len(_store_rows(spark, root)) < len(_store_rows(spark, whole))
+    statuses = {r["partition_path"]: r["status"] for r in ingest.ingest(spark, tree, root).collect()}
+    assert statuses["1d/year=2023"] == "existing" and statuses["15m/year=2024/month=202401"] == "written"
+    assert _store_rows(spark, root) == _store_rows(spark, whole)
+    files = {os.path.join(path, name) for path, _, names in os.walk(root) for name in names}
+    assert {r["status"] for r in ingest.ingest(spark, tree, root).collect()} == {"existing"}
+    assert {os.path.join(path, name) for path, _, names in os.walk(root) for name in names} == files
+
+
+def test_stored_years_are_not_opened(spark, tree):
+    files = landing.read_landing_tree(spark, tree, skip_years={2024})
+    assert sorted(path.split("/")[-2] for path in files.inputFiles()) == ["20231229", "20260105"]
+    assert sorted(r["path"] for r in files.collect()) == ["15m/202601/20260105/000001.csv", "1d/2023/202312/20231229/all.csv"]
+    assert landing.read_landing_tree(spark, tree, skip_years={2023, 2024, 2026}).collect() == []
+
+
+def test_file_that_is_not_utf8_is_quarantined(spark):
+    root, store = (tempfile.mkdtemp(prefix="sparkbars-tree-") for _ in range(2))
+    write(root, "1d/2024/202403/20240304/good.csv", STD + "\n" + line("2024-03-04", 9, 30, "8.0", "8.5") + "\n")
+    with open(os.path.join(root, "1d/2024/202403/20240304/bad.csv"), "wb") as fh:
+        fh.write(STD.encode() + b"\n\xff\xfe made up for the test\n")
+    assert [r["n_rows"] for r in ingest.ingest(spark, root, store, freq="1d").collect()] == [1]
+    bad = spark.read.parquet(f"{store}/quarantine/1d").collect()
+    assert [(r["path"], r["line_no"], r["reason"]) for r in bad] == [("1d/2024/202403/20240304/bad.csv", None, "unreadable_file")]
