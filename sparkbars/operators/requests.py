@@ -3,18 +3,22 @@
 A request names a symbol and an inclusive local date range. Joining requests
 to bars on the symbol alone would compare every request of a popular symbol
 with every bar of it; instead each request is exploded over the local days it
-covers and joined on ``(symbol, local day)``, so the work is proportional to
-the rows returned. The union of all ranges is computed first (one small
-aggregate over the requests) and applied to the bar scan as literal bounds,
-so only the row groups and partitions the requests need are read.
+covers (as far as there are bars) and joined on ``(symbol, local day)``, so the
+work is proportional to the rows returned. The months that the requests cover
+are collected first and applied to the bar scan as literal bounds, so only the
+row groups that they need are read.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.functions.time import MARKET_OFFSET, local_date
+from sparkbars.functions.time import MARKET_OFFSET, local_date, local_midnight_utc
 
 
 def local_midnight(date_text: Column, days: int = 0, offset: str = MARKET_OFFSET) -> Column:
@@ -35,6 +39,18 @@ def request_ranges(requests: DataFrame, freq: str) -> DataFrame:
     )
 
 
+def _covered(days: DataFrame) -> list[tuple[_dt.datetime, _dt.datetime]]:
+    """UTC bounds of the runs of neighbouring local months that hold a day of ``days``."""
+    month = F.year("_day") * 12 + F.month("_day") - 1
+    runs: list[list[int]] = []
+    for (m,) in sorted(days.select(month.alias("m")).distinct().collect()):
+        if runs and m == runs[-1][1]:
+            runs[-1][1] = m + 1
+        else:
+            runs.append([m, m + 1])
+    return [tuple(local_midnight_utc(f"{m // 12:04d}-{m % 12 + 1:02d}-01") for m in run) for run in runs]
+
+
 def serve_requests(requests: DataFrame, bars: DataFrame, freq: str) -> DataFrame:
     """``request_id``, ``freq`` and all bar columns for every bar each request selects.
 
@@ -42,17 +58,16 @@ def serve_requests(requests: DataFrame, bars: DataFrame, freq: str) -> DataFrame
     requests each get their rows and repeated bars are kept.
     """
     ranges = request_ranges(requests, freq)
-    bounds = ranges.agg(F.min("_lo"), F.max("_hi")).first()
-    if bounds[0] is None:
+    first, last = bars.agg(F.min("bob"), F.max("bob")).first()
+    end = F.least(F.col("_hi") - F.expr("INTERVAL 1 MICROSECOND"), F.lit(last))
+    days = ranges.withColumn("_from", F.greatest("_lo", F.lit(first))).where(F.col("_from") <= end).withColumn(
+        "_day", F.explode(F.sequence(local_date("_from"), local_date(end)))
+    )
+    covered = _covered(days) if first else []
+    if not covered:
         return bars.limit(0).select(F.lit(None).cast("bigint").alias("request_id"),
                                     F.lit(freq).alias("freq"), *bars.columns)
-    lo, hi = bounds
-    pruned = bars.where((F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)))
-    days = ranges.withColumn(
-        "_day",
-        F.explode(F.sequence(local_date(F.col("_lo")),
-                             local_date(F.col("_hi") - F.expr("INTERVAL 1 MICROSECOND")))),
-    )
+    pruned = bars.where(reduce(or_, [(F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)) for lo, hi in covered]))
     tagged = pruned.withColumn("_day", local_date(F.col("bob")))
     joined = tagged.join(
         days,

@@ -43,18 +43,21 @@ VALUE_COLUMNS = ["open", "close", "high", "low", "volume", "amount"]
 def duplicate_report(df: DataFrame, key: list[str] = BAR_KEY) -> DataFrame:
     """Keys with more than one row: how many, how many distinct, and whether values conflict.
 
-    Nulls count as values both for distinct rows and for conflicts.
+    Nulls count as values both for distinct rows and for conflicts. Equal rows
+    are counted first, so a key with many repeats is spread over tasks.
     """
+    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     return (
-        df.groupBy(*key)
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*key)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("n_distinct"),
+            F.sum("_n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_distinct"),
             F.max("sequence").alias("max_sequence"),
-            F.count_distinct(F.struct(*[F.col(c) for c in VALUE_COLUMNS])).alias("_n_values"),
+            (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"),
         )
         .where(F.col("n_rows") > 1)
-        .select(*key, "n_rows", "n_distinct", "max_sequence", (F.col("_n_values") > 1).alias("conflict"))
     )
 
 

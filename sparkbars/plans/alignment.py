@@ -30,17 +30,23 @@ def prefix_features(df: DataFrame, features: list[str] = FEATURE_COLUMNS, prefix
 
 
 def align_daily(bars: DataFrame, days: DataFrame, features: list[str] = FEATURE_COLUMNS,
-                require_arrival: bool = False, tiebreak: tuple[str, ...] = ()) -> DataFrame:
-    return align_last_closed(bars, days, features, PREFIX, require_arrival=require_arrival, tiebreak=tiebreak)
+                require_arrival: bool = False, tiebreak: tuple[str, ...] = (),
+                times: DataFrame | None = None) -> DataFrame:
+    return align_last_closed(bars, days, features, PREFIX, require_arrival=require_arrival, tiebreak=tiebreak,
+                             times=times)
 
 
 def coverage(bars: DataFrame, days: DataFrame) -> DataFrame:
     """Rows in, rows out and rows whose previous daily close is null."""
     aligned = align_daily(bars, days, ["close"])
-    return aligned.agg(
-        F.count(F.lit(1)).alias("n_input"),
-        F.count(F.lit(1)).alias("n_aligned"),
-        F.count_if(F.col("prev_1d_close").isNull()).alias("n_null_prev_close"),
+    unmatched = F.col("prev_1d_close").isNull()
+    rows = bars.select(F.lit(False).alias("aligned"), F.lit(False).alias("unmatched")).union(
+        aligned.select(F.lit(True), unmatched)
+    )
+    return rows.agg(
+        F.count_if(~F.col("aligned")).alias("n_input"),
+        F.count_if("aligned").alias("n_aligned"),
+        F.count_if("unmatched").alias("n_null_prev_close"),
     )
 
 
@@ -135,7 +141,7 @@ def aligned_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = intraday(spark, data_dir)
     with_ind = indicators.with_indicators(bars)
     added = [c for c in with_ind.columns if c not in bars.columns]
-    aligned = align_daily(with_ind, daily(spark, data_dir))
+    aligned = align_daily(with_ind, daily(spark, data_dir), times=bars)
     return aligned.select(*[c for c in aligned.columns if c not in added], *added)
 
 

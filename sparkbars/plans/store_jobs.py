@@ -177,8 +177,15 @@ def _requests_by_freq(spark: SparkSession, data_dir: str, freqs: list[str]) -> d
     return {f: serve_requests(reqs, tables[f](), f) for f in freqs}
 
 
-def load_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid load request's bars, both frequencies, in one job."""
+def load_requests_batch(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every valid load request's bars, both frequencies, in one job.
+
+    Invalid requests are appended with their reason to the table ``quarantine``
+    (default: a work folder).
+    """
+    checked = validate_requests(read_table(spark, data_dir, "load_requests"))
+    target = quarantine or store.work_dir(spark, "request-quarantine")
+    checked.where(~F.col("valid")).drop("valid").write.mode("append").parquet(target)
     parts = _requests_by_freq(spark, data_dir, ["15m", "1d"])
     cols = ["request_id", "freq", *REQUEST_COLUMNS]
     return parts["15m"].select(*cols).unionByName(parts["1d"].select(*cols))
