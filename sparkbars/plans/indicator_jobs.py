@@ -228,5 +228,6 @@ FINAL_BAR_INDICATORS_SQL = _all_sql(FINAL_BARS_SQL)
 # Building blocks for reference SQL of jobs that reuse these indicators.
 numbered_sql = _numbered
 sma_sql = _sma_sql
+macd_sql = _macd_sql
 rsi_sql = _rsi_sql
 atr_sql = _atr_sql

@@ -151,8 +151,9 @@ def data_lines(catalog: DataFrame) -> DataFrame:
     ``line_no`` counts data lines from 1 in file order, blank lines not
     counted; ``line`` has its CR removed; ``_names`` is the file's header and
     ``_i_<column>`` the 1-based position of each declared column in it (0
-    when absent), located once per file. A file without readable content has
-    one row, whose ``line_no`` and ``line`` are null.
+    when absent), located once per file, and ``_others`` its undeclared columns.
+    A file without readable content has one row, whose ``line_no`` and ``line``
+    are null.
     """
     lines = _lines(F.col("content"))
     body = F.filter(
@@ -166,7 +167,9 @@ def data_lines(catalog: DataFrame) -> DataFrame:
     files = files.withColumns(
         {f"_i_{n}": F.array_position(F.col("_names"), F.lit(n)).cast("int") for n in DECLARED_NAMES}
     )
-    idx = [f"_i_{n}" for n in DECLARED_NAMES]
+    undeclared = F.array_except("_names", F.array(*map(F.lit, [*DECLARED_NAMES, ""])))
+    files = files.withColumn("_others", undeclared)
+    idx = ["_others", *[f"_i_{n}" for n in DECLARED_NAMES]]
     return files.select(*keep, "_names", *idx, F.posexplode(body).alias("_pos", "line")).select(
         *keep, "_names", *idx, F.when(F.col("line").isNotNull(), F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
@@ -193,8 +196,10 @@ def _bad_number(names: Column, fields: Column) -> Column:
 def parse_lines(catalog: DataFrame) -> DataFrame:
     """Bind every data line to the declared columns by header name and type it.
 
-    Adds the declared columns, ``bob_text``/``eob_text`` and ``reason``:
-    ``unreadable_file`` for a file without readable content, ``bad_time`` when bob or eob is not ``yyyy-MM-dd HH:mm:ss+HH:MM`` with a
+    Adds the declared columns, ``bob_text``/``eob_text``, ``extra`` (non-empty
+    fields of undeclared columns as text, null if there are none) and
+    ``reason``: ``unreadable_file`` for a file without readable content,
+    ``bad_time`` when bob or eob is not ``yyyy-MM-dd HH:mm:ss+HH:MM`` with a
     real date and hour, else ``bad_number`` when a non-empty numeric field
     does not parse, else ``bad_field_count`` when the line's field count
     differs from the header's; null for a line that can be stored.
@@ -216,6 +221,10 @@ def parse_lines(catalog: DataFrame) -> DataFrame:
         else:
             pattern = DOUBLE_PATTERN if kind == "double" else INT_PATTERN
             typed[name] = F.when(t.rlike(pattern), t.try_cast(kind))
+    other = F.transform("_others", lambda n: F.struct(
+        n, F.try_element_at(F.col("_fields"), F.array_position("_names", n).cast("int"))))
+    filled = F.map_filter(F.map_from_entries(other), lambda _, v: v != "")
+    typed["extra"] = F.when(F.size("_others") > 0, F.when(F.size(filled) > 0, filled))
     reason = (
         F.when(F.col("line").isNull(), F.lit("unreadable_file"))
         .when(parse_offset_time(text("bob")).isNull() | parse_offset_time(text("eob")).isNull(),
@@ -224,7 +233,7 @@ def parse_lines(catalog: DataFrame) -> DataFrame:
         .when(F.size("_fields") != F.size("_names"), F.lit("bad_field_count"))
     )
     out = lines.withColumns(typed).withColumn("reason", reason)
-    return out.drop("_fields", *[f"_i_{n}" for n in DECLARED_NAMES])
+    return out.drop("_fields", "_others", *[f"_i_{n}" for n in DECLARED_NAMES])
 
 
 def stored_rows(parsed: DataFrame) -> DataFrame:
@@ -243,7 +252,9 @@ def storable_lines(catalog: DataFrame, staging: str, quarantine: str) -> DataFra
     The others are appended to the Parquet table ``quarantine``: path,
     line_no, reason, line and the time of the run, ``quarantined_at``.
     """
-    parse_lines(catalog).select("path", "month", "line_no", "reason", "line", *DECLARED_NAMES).write.parquet(staging)
+    parse_lines(catalog).select("path", "month", "line_no", "reason", "line", *DECLARED_NAMES, "extra").write.parquet(
+        staging
+    )
     staged = catalog.sparkSession.read.parquet(staging)
     quarantined(staged).withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
     return staged.where(F.col("reason").isNull()).drop("reason", "line")

@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.functions.columns import series_order
 from sparkbars.functions.time import local_midnight_utc
 
 FREQS = ("15m", "1d")
@@ -123,6 +124,37 @@ def filter_bob_range(df: DataFrame, start_date: str, end_date: str) -> DataFrame
     return df.where((F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)))
 
 
+def load_store(
+    spark: SparkSession,
+    store_root: str,
+    symbols: str | list[str] | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    freq: str = "15m",
+) -> DataFrame:
+    """Bars of the store under ``store_root``, sorted by symbol and bar start.
+
+    Dates are inclusive local dates; without one the range is open on that
+    side. ``symbols`` of None loads all. Rows of one bar are in the order of
+    their revisions.
+    """
+    check_freq(freq)
+    bars = _of_symbols(scan_bars(spark, f"{store_root.rstrip('/')}/{freq}"), symbols)
+    if start_date:
+        bars = bars.where(F.col("bob") >= F.lit(local_midnight_utc(start_date)))
+    if end_date:
+        bars = bars.where(F.col("bob") < F.lit(local_midnight_utc(end_date, days=1)))
+    if "received_at" not in bars.columns:
+        bars = bars.withColumn("received_at", F.lit(None).cast("timestamp"))
+    return bars.orderBy("symbol", *series_order())
+
+
+def _of_symbols(bars: DataFrame, symbols: str | list[str] | None) -> DataFrame:
+    if symbols is None:
+        return bars
+    return bars.where(F.col("symbol").isin([symbols] if isinstance(symbols, str) else list(symbols)))
+
+
 def load_bars(
     bars_by_freq: dict[str, callable],
     symbol: str | list[str] | None,
@@ -130,16 +162,11 @@ def load_bars(
     end_date: str,
     freq: str = "15m",
 ) -> DataFrame:
-    """One frequency's bars for symbols and an inclusive local date range, sorted.
+    """One frequency's bars for symbols and an inclusive local date range, in no set order.
 
     ``bars_by_freq`` maps ``15m``/``1d`` to a function returning that store's
     DataFrame; the frequency is checked before any of them is called. A
     ``symbol`` of None loads all symbols; symbols compare exactly.
     """
     check_freq(freq)
-    df = filter_bob_range(bars_by_freq[freq](), start_date, end_date)
-    if isinstance(symbol, str):
-        df = df.where(F.col("symbol") == F.lit(symbol))
-    elif symbol is not None:
-        df = df.where(F.col("symbol").isin(list(symbol)))
-    return df
+    return _of_symbols(filter_bob_range(bars_by_freq[freq](), start_date, end_date), symbol)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -21,19 +22,32 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _rounded(v: float) -> float:
+    """To ``DECIMALS`` places; sums above 1e9 to 14 digits, since a double's last ones depend on the order of rows."""
+    return float(f"{v:.14g}") if abs(v) > 1e9 else float(round(v, DECIMALS))
+
+
+def _plain(v):
+    if isinstance(v, float):
+        return _rounded(v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return int(pd.Timestamp(v).value // 1000)
+    return tuple(sorted(v.items())) if isinstance(v, dict) else v
+
+
 def _norm_col(s: pd.Series) -> pd.Series:
     if pd.api.types.is_datetime64_any_dtype(s):
         if getattr(s.dt, "tz", None) is not None:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         return s.astype("datetime64[us]").astype("int64").where(s.notna(), None).astype(object)
     if pd.api.types.is_float_dtype(s):
-        return s.round(DECIMALS).astype(object).where(s.notna(), None)
+        return s.map(_plain).astype(object).where(s.notna(), None)
     if pd.api.types.is_bool_dtype(s):
         return s.astype(object)
     if pd.api.types.is_integer_dtype(s):
         return s.astype("Int64").astype(object).where(s.notna(), None)
     out = s.astype(object).where(s.notna(), None)
-    return out.map(lambda v: float(round(v, DECIMALS)) if isinstance(v, float) else v)
+    return out.map(_plain)
 
 
 def normalize(df: pd.DataFrame, columns: list[str]) -> list[tuple]:

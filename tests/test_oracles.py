@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkbars.plans import alignment, indicator_jobs, landing_jobs, store_jobs
+from sparkbars.plans import alignment, indicator_jobs, landing_jobs, market_jobs, signal_jobs, store_care, store_jobs
 from tests.compare import diff_report, duckdb_frame
 
 CASES = [
@@ -60,6 +60,13 @@ CASES = [
     (landing_jobs.ingest_intraday, landing_jobs.INGEST_INTRADAY_SQL),
     (landing_jobs.ingest_daily, landing_jobs.INGEST_DAILY_SQL),
     (landing_jobs.ingest_all, landing_jobs.INGEST_ALL_SQL),
+    (store_care.store_repair, store_care.STORE_REPAIR_SQL),
+    (store_care.landing_to_features, store_care.LANDING_TO_FEATURES_SQL),
+    (market_jobs.daily_reconciliation, market_jobs.DAILY_RECONCILIATION_SQL),
+    (market_jobs.missing_bars, market_jobs.MISSING_BARS_SQL),
+    (market_jobs.multi_timeframe_features, market_jobs.MULTI_TIMEFRAME_FEATURES_SQL),
+    (signal_jobs.factor_ic, signal_jobs.FACTOR_IC_SQL),
+    (signal_jobs.macd_signal_returns, signal_jobs.MACD_SIGNAL_RETURNS_SQL),
 ]
 
 
