@@ -68,15 +68,3 @@ def upsert(table: DataFrame, batch: DataFrame, key: list[str] = BAR_KEY) -> Data
     least as late as any row of the batch.
     """
     return final_bars(table.unionByName(batch), key)
-
-
-def merge_arrivals(rows: DataFrame, table: DataFrame | None = None, key: list[str] = BAR_KEY) -> DataFrame:
-    """Merge rows batched by UTC arrival date, in date order, into ``table``.
-
-    "Later revision wins" is a total order that does not depend on when a row
-    arrived, so merging the daily batches one after another leaves the same
-    table as merging them all in one aggregation; the result is computed that
-    way, as one partially-aggregated shuffle.
-    """
-    merged = rows if table is None else table.unionByName(rows)
-    return final_bars(merged, key)

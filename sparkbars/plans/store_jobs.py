@@ -158,11 +158,6 @@ def final_bar_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.final_bars(intraday(spark, data_dir))
 
 
-def bar_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the intraday rows, batched by UTC arrival date, into a keyed bar table."""
-    return revisions.merge_arrivals(intraday(spark, data_dir))
-
-
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(read_table(spark, data_dir, "load_requests")).select("request_id", "valid", "reason")
 
@@ -280,8 +275,6 @@ SELECT * EXCLUDE (_rk) FROM (
     FROM bars_15m) WHERE _rk = 1
 """
 
-BAR_UPSERT_MERGE_SQL = FINAL_BAR_DEDUPE_SQL
-
 REQUEST_VALIDATION_SQL = """
 SELECT request_id, reason IS NULL AS valid, reason FROM (
   SELECT request_id, CASE

@@ -88,3 +88,15 @@ def test_backfill_adds_missing_files_once(spark):
     loaded = load_store(spark, root, None, "2023-03-03", "2024-03-04").collect()
     assert [r["symbol"] for r in loaded] == ["A", "B"]
     assert [r["symbol"] for r in load_store(spark, root, ["A", "B"], end_date="2023-12-31").collect()] == ["B"]
+
+
+def test_merging_days_keeps_the_last_revision_and_can_be_repeated(spark):
+    path = tempfile.mkdtemp(prefix="sparkbars-store-") + "/merged"
+    at = local(2024, 3, 4, 9, 30)
+    first = frame(spark, [bar("A", at, 1.0, sequence=1), bar("A", at, 2.0, sequence=3), bar("B", at, 5.0)])
+    later = frame(spark, [bar("A", at, 9.0, sequence=2, received_at=local(2024, 3, 6)),
+                          bar("B", at, 6.0, sequence=1, received_at=local(2024, 3, 6))])
+    for batch in (first, later, first):
+        store_care.merge_days(batch, path)
+    merged = store_care.merged_bars(spark, path).collect()
+    assert sorted((r["symbol"], r["close"]) for r in merged) == [("A", 2.0), ("B", 6.0)]

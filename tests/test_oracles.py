@@ -43,7 +43,7 @@ CASES = [
     (store_jobs.bar_validation, store_jobs.BAR_VALIDATION_SQL),
     (store_jobs.duplicate_bar_report, store_jobs.DUPLICATE_BAR_REPORT_SQL),
     (store_jobs.final_bar_dedupe, store_jobs.FINAL_BAR_DEDUPE_SQL),
-    (store_jobs.bar_upsert_merge, store_jobs.BAR_UPSERT_MERGE_SQL),
+    (store_care.bar_upsert_merge, store_jobs.FINAL_BAR_DEDUPE_SQL),
     (store_jobs.request_validation, store_jobs.REQUEST_VALIDATION_SQL),
     (store_jobs.load_requests_batch, store_jobs.LOAD_REQUESTS_BATCH_SQL),
     (store_jobs.request_indicators, store_jobs.REQUEST_INDICATORS_SQL),
