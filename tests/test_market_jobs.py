@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+from sparkbars.operators import indicators
 from sparkbars.operators.ranks import rank_correlation
 from sparkbars.plans import market_jobs, store_care
 from sparkbars.sources.store import PARTITIONS, load_store, scan_bars, write_bars
@@ -87,6 +88,7 @@ def test_backfill_adds_missing_files_once(spark):
     assert scan_bars(spark, f"{root}/15m").count() == 2
     loaded = load_store(spark, root, None, "2023-03-03", "2024-03-04").collect()
     assert [r["symbol"] for r in loaded] == ["A", "B"]
+    assert len(indicators.with_indicators(load_store(spark, root, "A")).collect()) == 1
     assert [r["symbol"] for r in load_store(spark, root, ["A", "B"], end_date="2023-12-31").collect()] == ["B"]
 
 
