@@ -23,8 +23,8 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _rounded(v: float) -> float:
-    """To ``DECIMALS`` places; sums above 1e9 to 14 digits, since a double's last ones depend on the order of rows."""
-    return float(f"{v:.14g}") if abs(v) > 1e9 else float(round(v, DECIMALS))
+    """To ``DECIMALS`` places; sums of money above 1e9 to two, since a double's last digits depend on the order of rows."""
+    return float(round(v, 2 if abs(v) > 1e9 else DECIMALS))
 
 
 def _plain(v):
