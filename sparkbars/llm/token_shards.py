@@ -6,6 +6,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,34 +35,27 @@ class PieceEncoder:
     """Encodes many texts by encoding each distinct piece of them once.
 
     Text is cut at white space, around ASCII digits and between ASCII letters and plain punctuation. The tokenizer
-    must cut there too, give each digit one id, treat A-Z as a-z and drop white space.
+    must cut there too, treat A-Z as a-z and drop white space.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(self.tokenizer.get_vocab(with_added_tokens=True).values()).bit_length()
-        self.zero = self._ids("0")[0]
         self._forget()
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.start, self.length, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, keys: list[int], texts: list[str]) -> None:
-        """Encode new pieces in one call, with a 0 after each: no other piece but the digit itself holds that id."""
-        ids = np.array(self._ids("".join(f"{text} 0 " for text in texts)), np.uint32)
-        ends = np.flatnonzero(ids == self.zero)
-        if "0" in texts:
-            ends = np.delete(ends, texts.index("0"))
-        starts = np.concatenate(([0], ends[:-1] + 1))
+        """Encode new pieces, each by itself."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
         self.known.update(zip(keys, range(len(self.start), len(self.start) + len(keys))))
-        self.start = np.append(self.start, starts + len(self.pool))
-        self.length = np.append(self.length, ends - starts)
-        self.pool = np.append(self.pool, ids)
+        self.start = np.append(self.start, len(self.pool) + np.cumsum(length) - length)
+        self.length = np.append(self.length, length)
+        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(found), np.uint32, length.sum()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the number of ids of each text."""

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sparkbars.llm.neighbours import with_next
 from sparkbars.llm.ngram_join import keep_one_of_each, near_duplicates
 from sparkbars.llm.repeats import remove_repeats
 from sparkbars.llm.secret_scan import find_secrets, trigram_query
-from sparkbars.llm.token_shards import SHARD, read_documents, read_shard, write_shards
+from sparkbars.llm.token_shards import SHARD, PieceEncoder, read_documents, read_shard, write_shards
 from sparkbars.llm.wavelet import WaveletMatrix
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -120,6 +121,14 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
     assert sum(read_shard(row).count(2) for row in shards) >= len(texts)
 
 
+def test_pieces_that_hold_a_zero_keep_their_own_tokens():
+    texts = ["1980's music", "20°C outside", "10€ each", "2010–2020 report", "20\u00a0% less", "0 <0> |0| x0x", None, "plain words after"]
+    encoder = PieceEncoder(tokenizer_file())
+    ids, lengths = encoder.encode(pa.array(texts), 2)
+    expected = [[*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 @pytest.mark.parametrize("size", [0, 1, 513, 5000])
 def test_wavelet_matrix(size):
     tokens = np.random.default_rng(size).integers(0, 40, size).astype(np.uint16)
