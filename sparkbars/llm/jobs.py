@@ -31,7 +31,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate class, exact copies and number of similar texts of every document with words."""
+    """Near-duplicate class, exact copies and number of similar texts of every document."""
     return near_duplicates(_table(spark, folder, "documents"))
 
 

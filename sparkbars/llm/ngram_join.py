@@ -56,12 +56,13 @@ def _signatures(depth: int, n: int):
                     for factor, shift in _FACTORS[tree * DEEPEST : tree * DEEPEST + depth]:
                         least = np.minimum.reduceat(hashes * factor + shift, first[full])
                         prefixes[:, tree] = mix(prefixes[:, tree] * np.uint64(31) + least)
-                part = part.take(pa.array(full))
-                digests = [hashlib.blake2b(x.as_py().encode(), digest_size=16).digest() for x in part.column("text")]
-                labels = pa.FixedSizeListArray.from_arrays(pa.array(prefixes.view(np.int64).ravel()), TREES)
+                texts = part.column("text").to_pylist()
+                digests = [None if x is None else hashlib.blake2b(x.encode(), digest_size=16).digest() for x in texts]
+                # a text without words has no labels, so it meets no other
+                ends = np.cumsum(np.where(np.diff(first), TREES, 0))
+                labels = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(prefixes.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(digests, pa.binary()), labels.cast(pa.list_(pa.int64()))],
-                    ["doc_id", "digest", "labels"],
+                    [part.column("doc_id"), pa.array(digests, pa.binary()), labels], ["doc_id", "digest", "labels"]
                 )
 
     return sign
@@ -139,10 +140,10 @@ def _verify(threshold: float, n: int):
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999) -> DataFrame:
     """Classes of documents linked by n-gram sets with a Jaccard similarity of `threshold` or more.
 
-    Returns one row per document with words: doc_id, class_id (the smallest id of its class), n_copies (rows with
-    exactly its text, itself included) and n_links (other texts that are alike). Sets hold runs of `n` lower-cased
-    words; a text of fewer words has one run. Null texts and texts without words are alike to nothing and not
-    returned, nor are rows without an id. Only `doc_id` and `text` are read.
+    Returns one row per document: doc_id, class_id (the smallest id of its class), n_copies (rows with exactly its
+    text, itself included) and n_links (other texts that are alike). Sets hold runs of `n` lower-cased words; a text of
+    fewer words has one run. A text without words is in a class with its exact copies only, a null text in one of its
+    own. Rows without an id are not returned. Only `doc_id` and `text` are read.
 
     Exact copies are represented by the one with the smallest id. Pairs of texts at the threshold meet in one of the
     tries with probability `recall`, more similar ones more often, and each pair that meets is verified exactly. Large
@@ -151,7 +152,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     depth = prefix_depth(threshold, recall)
     signed = stored(docs.mapInArrow(_signatures(depth, n), "doc_id long, digest binary, labels array<long>"))
-    copies = signed.groupBy("digest").agg(
+    copies = signed.filter("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("labels").alias("labels")
     )
     members = copies.select(F.col("first_id").alias("doc_id"), "labels", F.posexplode("labels").alias("tree", "prefix"))
@@ -174,12 +175,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
         .join(counts.withColumnRenamed("doc_id", "node"), "node", "left")
         .select("digest", F.coalesce("component", "node").alias("class_id"), "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     )
-    return signed.select("doc_id", "digest").join(found, "digest").drop("digest")
+    alone = signed.filter("digest is null").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("n_copies"), F.lit(0).cast("long").alias("n_links")
+    )
+    return signed.select("doc_id", "digest").join(found, "digest").drop("digest").unionByName(alone)
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Drop all near duplicates but the one with the smallest id of each class.
 
-    Rows without an id or without words stay; rows that share an id stay or go together.
+    Rows without an id or with a null text stay; rows that share an id stay or go together.
     """
     return docs.join(near_duplicates(docs, threshold).filter("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")

@@ -66,11 +66,18 @@ def test_near_duplicates_equal_brute_force(docs, texts):
                     links[a].add(texts[b])
                     links[b].add(texts[a])
     found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
-    assert found == {i: (group[i], len(links[i])) for i in sets}
+    assert found == {i: (group[i], len(links[i])) if i in sets else (i, 0) for i in texts}
     kept = {r.doc_id for r in keep_one_of_each(docs).collect()}
     assert kept == set(group.values()) | (texts.keys() - sets.keys())
 
 
+def test_documents_without_words_have_a_class(spark):
+    rows = [(1, None), (2, None), (3, ""), (4, "..."), (5, "- -"), (6, "..."), (7, ""), (8, "one")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {1: (1, 1), 2: (2, 1), 3: (3, 2), 4: (4, 2), 5: (5, 1), 6: (4, 2), 7: (3, 2), 8: (8, 1)}
+    assert {r.doc_id: (r.class_id, r.n_copies) for r in found} == classes and not any(r.n_links for r in found)
+
+
 def test_repeats_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, text in texts.items():
