@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -64,7 +65,7 @@ _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
 class NoticeMatcher:
-    """Names the notice whose wording shortens a block's compressed form most."""
+    """Names the notices whose wordings shorten a block's compressed form most."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
@@ -75,28 +76,68 @@ class NoticeMatcher:
         ]
         self.vocabulary = {word for _, words, _ in self.known for word in words}
 
-    def match(self, block: str) -> tuple[str | None, float, list[str], list[str]]:
-        """License (None if no wording is confirmed), share of bytes saved, and the words missing from and added to it.
+    def match(self, block: str) -> list[tuple[str | None, float, list[str], list[str]]]:
+        """Per notice: license, share of bytes saved, words missing from its wording, and the block's words in no wording.
 
-        Wordings are tried in the order of the bytes they save. One is confirmed if nine tenths of its words stand in
-        the block in order and none with a digit or a hyphen (a version or variant) is missing or added to it.
+        The words of a confirmed wording are taken out, and the rest is matched again until none is confirmed. Different
+        wordings of one license are one notice. A block without a confirmed wording has one row without a license.
         """
-        data = " ".join(block.split()).encode()
+        found: list[tuple[str, float, list[str], set[int]]] = []
+        rest = block
+        while confirmed := self._confirm(rest):
+            i, saved, missing, rest = confirmed
+            name = self.known[i][0]
+            if same := next((x for x in found if x[0] == name and i not in x[3]), None):
+                same[2].extend(missing)
+                same[3].add(i)
+            else:
+                found.append((name, saved, missing, {i}))
+        if not found:
+            return [(None, max(0.0, *(self._saved(i, block)[1] for i in range(len(self.known)))), [], [])]
+        added = _WORD.findall(rest.lower())
+        return [(name, saved, missing, added) for name, saved, missing, _ in found]
+
+    def _saved(self, i: int, text: str) -> tuple[int, float]:
+        """Bytes that a wording saves in the compressed text, and their share."""
+        data = " ".join(text.split()).encode()
         alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, i) for i, (_, _, c) in enumerate(self.known)), key=lambda x: (-x[0], x[1]))
-        words = _WORD.findall(block.lower())
-        for saved, i in ranked:
-            if saved <= 0:
-                break
-            name, wording, _ = self.known[i]
-            steps = SequenceMatcher(None, wording, words, autojunk=False).get_opcodes()
+        saved = alone - len(self.known[i][2].compress(data))
+        return saved, saved / alone
+
+    def _confirm(self, block: str) -> tuple[int, float, list[str], str] | None:
+        """A confirmed wording: its place, share of bytes saved and missing words, and the block without its words.
+
+        Each wording is held against the part of the block around the longest run of words they share, and tried in the
+        order of the bytes it saves there. One is confirmed if nine tenths of its words stand there in order and none
+        with a digit or a hyphen (a version or variant) is missing or added to it.
+        """
+        spans = [x.span() for x in _WORD.finditer(block)]
+        words = [block[start:end].lower() for start, end in spans]
+        counts, tried = Counter(words), []
+        for i, (_, wording, _) in enumerate(self.known):
+            if 10 * (Counter(wording) - counts).total() > len(wording):
+                continue  # too many of its words are nowhere in the block
+            run = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
+            low, high = max(0, run.b - run.a - len(wording)), min(len(words), run.b - run.a + 2 * len(wording))
+            part = block[spans[low][0] if low else 0 : spans[high - 1][1] if high < len(words) else len(block)]
+            tried.append((*self._saved(i, part), i, low, high))
+        for _, saved, i, low, high in sorted(tried, key=lambda x: (-x[0], x[2])):
+            wording = self.known[i][1]
+            steps = SequenceMatcher(None, wording, words[low:high], autojunk=False).get_opcodes()
             changes = [x for x in steps if x[0] != "equal"]
             missing = [word for _, a, b, _, _ in changes for word in wording[a:b]]
-            inside = [word for _, a, b, c, d in changes if 0 < a and b < len(wording) or a < b for word in words[c:d]]
-            added = [word for _, _, _, c, d in changes for word in words[c:d]]
+            inside = []
+            for _, a, b, c, d in changes:  # before and after the wording, only words in the place of missing ones count
+                first = c if a else max(c, d - b)
+                inside += words[low + first : low + (d if b < len(wording) else min(d, c + b - a))]
             if 10 * len(missing) <= len(wording) and not any(re.search(r"[\d-]", word) for word in missing + inside):
-                return name, saved, missing, added
-        return None, max(ranked[0][0], 0.0), [], []
+                rest, at = [], 0
+                for kind, _, _, c, d in steps:
+                    if kind == "equal":
+                        rest.append(block[at : spans[low + c][0]])
+                        at = spans[low + d - 1][1]
+                return i, saved, missing, " ".join([*rest, block[at:]])
+        return None
 
 
 def _dictionary(text: str) -> zstandard.ZstdCompressionDict:
@@ -128,11 +169,11 @@ def candidate_blocks(text: str, vocabulary: set[str]) -> Iterator[tuple[int, int
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
-    """License notices in `text`: a row for each block of lines that looks like one.
+    """License notices in `text`: a row for each notice in a block of lines that looks like one or several.
 
     Returns doc_id, start and end (code points, end excluded), license (null if no known wording is confirmed), saved
-    (the share of compressed bytes the best wording saves), missing and added (the exact differences from the
-    wording, in words) and notice (the block's text). Null texts and texts without cues have no rows; repeated rows
+    (the share of compressed bytes its wording saves), missing (words of the wording that the block lacks), added (words
+    of the block that are in none of the wordings found) and notice (the block's text). Null texts and texts without cues have no rows; repeated rows
     are searched one by one. Of `docs`, only `doc_id` and `text` are read.
     """
 
@@ -145,8 +186,9 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
                 rows, of = [], []
                 for i, text in enumerate(part.column("text").to_pylist()):
                     for start, end in candidate_blocks(text, matcher.vocabulary):
-                        rows.append((start, end, *matcher.match(text[start:end]), text[start:end]))
-                        of.append(i)
+                        for notice in matcher.match(text[start:end]):
+                            rows.append((start, end, *notice, text[start:end]))
+                            of.append(i)
                 columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
                 ids = part.column("doc_id").take(pa.array(of, pa.int64()))
                 names = ["doc_id", "start", "end", "license", "saved", "missing", "added", "notice"]

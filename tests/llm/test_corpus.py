@@ -15,7 +15,7 @@ from sparkbars.llm import decontamination, simhash
 from sparkbars.llm.html_text import extract_main_text, main_text
 from sparkbars.llm.jobs import tokenizer_file
 from sparkbars.llm.language import drop_unidentified, identify_languages, learn_languages
-from sparkbars.llm.licenses import find_licenses
+from sparkbars.llm.licenses import NOTICES, NoticeMatcher, find_licenses
 from sparkbars.llm.mixing import mix_sources
 from sparkbars.llm.neighbours import with_next
 from sparkbars.llm.ngram_join import keep_one_of_each, near_duplicates
@@ -28,6 +28,11 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, lang string, source string, secrets int"
 
 
+def sentence(seed, n):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(n))
+
+
 def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
@@ -208,6 +213,15 @@ def test_license_notices(spark):
     assert found == {1: ("Apache-2.0", 12), 3: (None, 0), 4: (None, 0), 5: ("MIT", 0)}
 
 
+def test_every_license_of_a_block_is_found():
+    matcher = NoticeMatcher(NOTICES)
+    both = ["Licensed under the MIT License.", "Licensed under CC BY 4.0."]
+    prose = sentence(1, 1500)
+    for block in ("\n".join(both), " ".join(both), f"{prose} {both[0]} {prose} {both[1]} {prose}"):
+        assert sorted(row[0] for row in matcher.match(block)) == ["CC-BY-4.0", "MIT"]
+    assert [row[0] for row in matcher.match(" ".join(NOTICES["Apache-2.0"][1:]))] == ["Apache-2.0"]
+
+
 def test_tables_without_rows(docs):
     none = docs.limit(0)
     for found in (near_duplicates(none), remove_repeats(none), find_secrets(none), find_licenses(none), with_next(none, "text")):
