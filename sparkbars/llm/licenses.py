@@ -14,6 +14,42 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm.text_bytes import pieces
 
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_SOURCE = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+)
+_BSD_BINARY = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _bsd(*clauses: str) -> list[str]:
+    """The whole license text, with numbered clauses and with plain ones."""
+    numbered = [f"{i}. {clause}" for i, clause in enumerate(clauses, 1)]
+    return [" ".join([_BSD_OPENING, *x, _BSD_DISCLAIMER]) for x in (numbered, clauses)]
+
+
 #: Usual wordings of public licenses' notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
@@ -32,10 +68,11 @@ NOTICES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY)],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", *_bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NAMES)],
+    "BSD-4-Clause": [
+        "Licensed under the BSD 4-Clause License.",
+        *_bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_ADVERTISING, _BSD_NAMES),
     ],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": [
@@ -145,25 +182,32 @@ def _dictionary(text: str) -> zstandard.ZstdCompressionDict:
 
 
 def candidate_blocks(text: str, vocabulary: set[str]) -> Iterator[tuple[int, int]]:
-    """Runs of lines with a cue in them, as far as most words of each neighbouring line occur in notices."""
+    """Runs of lines with a cue in them, as far as most words of each neighbouring line occur in notices.
+
+    Lines without words, as between the paragraphs of a license, are passed over.
+    """
     lines, at = [], 0
     for line in text.split("\n"):
         lines.append((at, at + len(line)))
         at += len(line) + 1
     done = 0
 
-    def familiar(i: int) -> bool:
-        words = _WORD.findall(text[slice(*lines[i])].lower())
-        return bool(words) and 4 * sum(word in vocabulary for word in words) >= 3 * len(words)
+    def familiar(i: int, step: int) -> int | None:
+        """The next line with words from line i on, if it is like a notice."""
+        while done <= i < len(lines):
+            if words := _WORD.findall(text[slice(*lines[i])].lower()):
+                return i if 4 * sum(word in vocabulary for word in words) >= 3 * len(words) else None
+            i += step
+        return None
 
     for i, (start, end) in enumerate(lines):
         if i < done or not re.search(CUES, text[start:end]):
             continue
         first, last = i, i
-        while first > done and familiar(first - 1):
-            first -= 1
-        while last + 1 < len(lines) and familiar(last + 1):
-            last += 1
+        while (line := familiar(first - 1, -1)) is not None:
+            first = line
+        while (line := familiar(last + 1, 1)) is not None:
+            last = line
         done = last + 1
         yield lines[first][0], lines[last][1]
 

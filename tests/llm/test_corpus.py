@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkbars.llm import decontamination, simhash
+from sparkbars.llm import decontamination, licenses, simhash
 from sparkbars.llm.html_text import extract_main_text, main_text
 from sparkbars.llm.jobs import tokenizer_file
 from sparkbars.llm.language import drop_unidentified, identify_languages, learn_languages
@@ -222,6 +222,18 @@ def test_every_license_of_a_block_is_found():
     assert [row[0] for row in matcher.match(" ".join(NOTICES["Apache-2.0"][1:]))] == ["Apache-2.0"]
 
 
+@pytest.mark.parametrize("mark", ["{}. ", "({}) ", "* "])
+def test_bsd_licenses_are_told_apart(spark, mark):
+    def text(*clauses):
+        listed = [mark.format(i) + clause for i, clause in enumerate(clauses, 1)]
+        return "\n\n".join(["Copyright (c) 2001 A. Writer", licenses._BSD_OPENING, *listed, licenses._BSD_DISCLAIMER])
+
+    first = licenses._BSD_SOURCE, licenses._BSD_BINARY
+    rows = [(2, text(*first)), (3, text(*first, licenses._BSD_NAMES)), (4, text(*first, licenses._BSD_ADVERTISING, licenses._BSD_NAMES))]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).filter("license is not null").collect()
+    assert sorted((r.doc_id, r.license, r.missing) for r in found) == [(i, f"BSD-{i}-Clause", []) for i in (2, 3, 4)]
+
+
 def test_tables_without_rows(docs):
     none = docs.limit(0)
     for found in (near_duplicates(none), remove_repeats(none), find_secrets(none), find_licenses(none), with_next(none, "text")):
