@@ -150,19 +150,23 @@ def _weigh(nodes: list[Node]) -> None:
 
 
 def _main_nodes(nodes: list[Node]) -> list[Node]:
-    """The subtree with the largest sum, and others that are as dense as the path from it up to the body."""
+    """The subtree with the largest sum, and others that are as dense as the path from it up to the body.
+
+    If that subtree lies in an <article> or <main>, the innermost one is taken whole in its place.
+    """
     _weigh(nodes)
     best = max((x for x in nodes if not x.dropped), key=lambda x: x.total)
     if not best.chars:
         return []
     path = []
-    node = best
+    node, marked = best, False
     while node:
-        if node.name in ("article", "main") and node.chars:
-            return [node]  # the page itself says how far the text goes
+        if not marked and node.name in ("article", "main"):
+            best, path, marked = node, [], True
         path.append(node)
         node = node.parent
-    threshold = min((x.density for x in path[:-1]), default=best.density)
+    # beside an <article> the whole page counts too: parts of a story can be far shorter than its longest one
+    threshold = min((x.density for x in (path if marked else path[:-1])), default=best.density)
     chosen = []
     inside = {id(x) for x in path}
     taken: set[int] = set()

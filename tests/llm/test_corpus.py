@@ -222,6 +222,15 @@ def test_every_license_of_a_block_is_found():
     assert [row[0] for row in matcher.match(" ".join(NOTICES["Apache-2.0"][1:]))] == ["Apache-2.0"]
 
 
+@pytest.mark.parametrize("page", ["{}", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize("part", ["article", "section"])
+def test_main_text_of_a_story_in_several_parts(page, part):
+    parts = [sentence(seed, n) for seed, n in ((1, 140), (2, 60), (3, 40))]
+    story = f"<article><p>{parts[0]}</article>" + "".join(f"<{part}><p>{x}</{part}>" for x in parts[1:])
+    teaser = "<article><h3><a href=/other>Another story to read</a></h3><p>In short.</article>"
+    assert main_text("<nav><a href=/>Menu</a></nav>" + page.format(story + teaser)) == "\n\n".join(parts)
+
+
 @pytest.mark.parametrize("mark", ["{}. ", "({}) ", "* "])
 def test_bsd_licenses_are_told_apart(spark, mark):
     def text(*clauses):
