@@ -74,7 +74,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third comes from the next one, and how alike they are.
 
-    `n_within` counts the documents within 3 bits, itself included, for ids divisible by 50.
+    `n_within` counts the near copies by fingerprint, itself included, for ids divisible by 50.
     """
     pairs = with_next(_table(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit(""))), "text")
     n_chars = F.length("text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,12 @@ from pyspark.sql import functions as F
 #: A sum holds the votes on two bits, one in each half.
 PAIR = (1 << 32) + 1
 WORDS = ("high", "low")
+#: Of texts whose five-word runs are 0.8 alike, 99 % differ in at most so many bits; unrelated texts differ in 40 or more.
+NEAR = 22
+#: Word, lowest bit and width of the blocks that lead in the permuted tables.
+BLOCKS = [(word, shift, width) for word in WORDS for shift, width in ((0, 21), (21, 21), (42, 22))]
+#: Bits of a block that may differ.
+MOST_FLIPS = 2
 
 
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,25 +67,54 @@ def as_text(high: Column, low: Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(high), 16, "0"), F.lpad(F.hex(low), 16, "0")))
 
 
-def _tables(prints: DataFrame, radius: int) -> DataFrame:
-    """Each fingerprint once per table, with the block of its bits that leads in that table's permutation.
+def _flips(radius: int) -> list[list[int]]:
+    """Per block, the changes to try so that any fingerprint within `radius` bits, up to 17, equals one in a block.
 
-    Of `radius` + 1 blocks at least one is equal in two fingerprints that differ in at most `radius` bits.
+    If all blocks differed in more bits than are tried, the fingerprints would differ in more than `radius`.
     """
-    width = 128 // (radius + 1)
-    bits = F.concat(*(F.lpad(F.bin(word), 64, "0") for word in WORDS))
-    leading = [F.struct(F.lit(k).alias("table"), F.substring("bits", k * width + 1, width).alias("block")) for k in range(radius + 1)]
-    return prints.withColumn("bits", bits).select(*prints.columns, F.explode(F.array(*leading)).alias("at")).select(*prints.columns, "at.*")
+    each, more = divmod(radius, len(BLOCKS))
+    tried = []
+    for k, (_, _, width) in enumerate(BLOCKS):
+        most = min(each - (k > more), MOST_FLIPS)
+        tried.append([sum(1 << i for i in places) for n in range(most + 1) for places in combinations(range(width), n)])
+    return tried
+
+
+def _tables(prints: DataFrame) -> DataFrame:
+    """Each fingerprint once per table; `key` is the table's number and the block of bits that leads in it."""
+    keys = [
+        F.shiftrightunsigned(word, shift).bitwiseAND(F.lit((1 << width) - 1)).bitwiseOR(F.lit(k << 32))
+        for k, (word, shift, width) in enumerate(BLOCKS)
+    ]
+    return prints.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+
+
+def _pairs(prints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """Distinct fingerprints of `queries` as `q_high` and `q_low`, each with the distinct ones of `prints` near it."""
+    flips = F.array(*(F.array(*map(F.lit, tried)).cast("array<long>") for tried in _flips(radius)))
+    asked = _tables(queries.select(*WORDS).distinct()).select(
+        F.col("high").alias("q_high"), F.col("low").alias("q_low"), "key", F.explode(F.element_at(flips, F.col("table") + 1)).alias("flip")
+    )
+    asked = asked.select("q_high", "q_low", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
+    near = asked.join(_tables(prints.select(*WORDS).distinct()).drop("table"), "key")
+    return near.filter(distance(*map(F.col, ("q_high", "q_low", *WORDS))) <= radius).select("q_high", "q_low", *WORDS).distinct()
+
+
+def find_within(prints: DataFrame, queries: DataFrame, radius: int = NEAR) -> DataFrame:
+    """The rows of `prints` within `radius` bits of each distinct fingerprint of `queries`.
+
+    Returns `high` and `low` of the query and the `doc_id` found. All rows within 17 bits are found, and most of those
+    between 18 and a larger radius.
+    """
+    found = _pairs(prints, queries, radius).join(prints.select(*WORDS, "doc_id"), list(WORDS))
+    return found.select(F.col("q_high").alias("high"), F.col("q_low").alias("low"), "doc_id")
 
 
-def count_within(prints: DataFrame, queries: DataFrame, radius: int = 3) -> DataFrame:
-    """For each distinct fingerprint of `queries`: `high`, `low` and `n_within`, the rows of `prints` within `radius` bits.
+def count_within(prints: DataFrame, queries: DataFrame, radius: int = NEAR) -> DataFrame:
+    """For each distinct fingerprint of `queries`: `high`, `low` and `n_within`, the number of rows `find_within` finds.
 
-    Equal fingerprints are joined once, whatever their number. The radius can be up to 15.
+    Equal fingerprints are joined once, whatever their number.
     """
     known = prints.groupBy(*WORDS).agg(F.count("*").alias("n"))
-    asked = queries.select(*WORDS).distinct()
-    left = _tables(asked, radius).select("table", "block", *(F.col(c).alias(f"q_{c}") for c in WORDS))
-    near = left.join(_tables(known, radius), ["table", "block"]).filter(distance(*map(F.col, ("q_high", "q_low", *WORDS))) <= radius)
-    found = near.groupBy("q_high", "q_low", *WORDS).agg(F.first("n").alias("n"))
+    found = _pairs(prints, queries, radius).join(known, list(WORDS))
     return found.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_within"))

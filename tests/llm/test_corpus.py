@@ -195,6 +195,18 @@ def test_next_documents_and_fingerprints(spark, docs, texts):
     assert {(r.high, r.low): r.n_within for r in simhash.count_within(prints, prints, 15).collect()} == near
 
 
+def test_fingerprints_find_near_copies(spark):
+    rows = []
+    for i in range(30):
+        own = sentence(i, 450).split()
+        rows += [(i, " ".join(own)), (100 + i, " ".join("changed" if k % 45 == 22 else word for k, word in enumerate(own)))]
+    prints = simhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).localCheckpoint()
+    asked = prints.filter("doc_id < 100")
+    ids = {(r.high, r.low): r.doc_id for r in asked.collect()}
+    found = {(ids[r.high, r.low], r.doc_id) for r in simhash.find_within(prints, asked).collect()}
+    assert found <= {(i, j) for i in range(30) for j in (i, 100 + i)} and len(found) >= 58
+
+
 def test_main_text(spark):
     html = (
         "<title>No</title><nav><a href=/>Menu</a></nav><div class='cookie-notice'>We use cookies on this site.</div>"
