@@ -139,7 +139,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
 
     Spans count code points and exclude their end. The matches of one rule are the leftmost ones that don't overlap;
     those of different rules may. Rules from whose pattern no trigrams follow scan every text, the others only the
-    texts in which the index finds their trigrams. A null text has no secrets. Rows with equal ids are searched one by
+    texts in which the index finds their trigrams and those without an id. A null text has no secrets. Rows with equal ids are searched one by
     one. A column `secrets` is replaced.
     """
     docs = docs.drop("secrets")
@@ -151,6 +151,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
         docs = docs.join(candidates, "doc_id", "left")
     found = []
     for place, rule in enumerate(rules):
-        candidate = F.array_contains(kinds, rule.kind) if rule.kind in indexed else F.col("text").rlike(rule.pattern)
+        if rule.kind in indexed:
+            candidate = F.col("doc_id").isNull() & F.col("text").isNotNull() | F.array_contains(kinds, rule.kind)
+        else:
+            candidate = F.col("text").rlike(rule.pattern)
         found.append(F.when(candidate, _matches(rule, place)).otherwise(F.array().cast(SPANS)))
     return docs.withColumn("secrets", F.array_sort(F.concat(*found))).drop(kinds)

@@ -164,6 +164,13 @@ def test_secrets_and_trigrams(spark):
     assert trigram_query("(?i)(token|keys?)=x+") == [[{"tok", "oke", "ken", "en="}, {"key", "ey="}, {"key", "eys", "ys="}]]
 
 
+def test_secrets_of_rows_without_an_id(spark):
+    # made-up credentials
+    docs = spark.createDataFrame([(None, "password=abcdef1"), (None, "AKIA" + "A1" * 8), (None, None)], "doc_id long, text string")
+    found = [[(x.kind, x.start, x.end) for x in r.secrets] for r in find_secrets(docs).collect()]
+    assert sorted(found) == [[], [("access", 0, 20)], [("assign", 0, 16)]]
+
+
 def test_languages(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 1
