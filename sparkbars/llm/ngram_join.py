@@ -1,4 +1,4 @@
-"""Join documents whose word n-grams are alike, with a forest of MinHash prefix tries and exact verification."""
+"""Join documents whose word n-grams are alike, with MinHash labels in several tables and exact verification."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from sparkbars.llm.components import connected_components
 from sparkbars.llm.shared_tables import stored
 from sparkbars.llm.text_bytes import mix, pieces, ragged, text_bytes, words
 
-#: A signature has this many trees with labels of this many hashes.
+#: A signature has this many tables (trees) with labels of up to this many hashes.
 TREES, DEEPEST = 10, 8
 #: Documents of a bucket that are compared at once with each other or with as many others.
 BLOCK = 512
@@ -24,7 +24,7 @@ _FACTORS = np.random.default_rng(7).integers(1, 2**63, (TREES * DEEPEST, 2), np.
 
 
 def prefix_depth(threshold: float, recall: float) -> int:
-    """Shorten the matched prefix from the whole label until pairs at the threshold meet in a tree often enough."""
+    """The most hashes a label can have so that pairs at the threshold have an equal one often enough."""
     for depth in range(DEEPEST, 1, -1):
         if 1 - (1 - threshold**depth) ** TREES >= recall:
             return depth
@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     own. Rows without an id are not returned. Only `doc_id` and `text` are read.
 
     Exact copies are represented by the one with the smallest id. Pairs of texts at the threshold meet in one of the
-    tries with probability `recall`, more similar ones more often, and each pair that meets is verified exactly. Large
+    tables with probability `recall`, more similar ones more often, and each pair that meets is verified exactly. Large
     buckets are split into blocks that are compared two by two; no pair is ever a row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
