@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 #: A sum holds the votes on two bits, one in each half.
 PAIR = (1 << 32) + 1
 WORDS = ("high", "low")
-#: Of texts whose five-word runs are 0.8 alike, 99 % differ in at most so many bits; unrelated texts differ in 40 or more.
+#: Of texts whose five-word runs are 0.8 alike, 99 % differ in at most so many bits; unrelated texts nearly always differ in 40 or more.
 NEAR = 22
 #: Word, lowest bit and width of the blocks that lead in the permuted tables.
 BLOCKS = [(word, shift, width) for word in WORDS for shift, width in ((0, 21), (21, 21), (42, 22))]
