@@ -96,7 +96,8 @@ def _pairs(prints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
         F.col("high").alias("q_high"), F.col("low").alias("q_low"), "key", F.explode(F.element_at(flips, F.col("table") + 1)).alias("flip")
     )
     asked = asked.select("q_high", "q_low", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
-    near = asked.join(_tables(prints.select(*WORDS).distinct()).drop("table"), "key")
+    # Spark takes the tried keys for a small table, but there are over a thousand for each query
+    near = asked.hint("merge").join(_tables(prints.select(*WORDS).distinct()).drop("table"), "key")
     return near.filter(distance(*map(F.col, ("q_high", "q_low", *WORDS))) <= radius).select("q_high", "q_low", *WORDS).distinct()
 
 
