@@ -17,7 +17,9 @@ from sparkbars.llm.ngram_join import near_duplicates
 from sparkbars.llm.repeats import remove_repeats
 from sparkbars.llm.secret_scan import BASE_RULES, find_secrets
 from sparkbars.llm.shared_tables import shared_folder, stored
+from sparkbars.llm.token_counts import add_prefix_tokens, n_tokens
 from sparkbars.llm.token_shards import read_documents, write_shards
+from sparkbars.llm.whitening import fit_whitening, whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,9 +42,9 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(_table(spark, folder, "documents"))
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used by default, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_files(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -165,3 +167,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(written(basic).cast("binary"), 256).alias("base_sha256"),
         written("secrets").alias("spans"),
     )
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 1,024 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = add_prefix_tokens(docs, tokenizer_file("byte_bpe_50k.json"), ["doc_id", "n_bytes"])
+    return counted.select("doc_id", "n_bytes", n_tokens().alias("n_tokens"), (n_tokens() > 1024).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the strongest components of all, a row for each component."""
+    vectors = _table(spark, folder, "embeddings")
+    model = fit_whitening(vectors)
+    rows = whiten(vectors, model, keep=["vec_id"]).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
