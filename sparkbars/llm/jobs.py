@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm import decontamination, simhash
+from sparkbars.llm.conversation_repair import repair_conversations
 from sparkbars.llm.html_text import extract_main_text
 from sparkbars.llm.language import LanguageModel, identify_languages, learn_languages
 from sparkbars.llm.licenses import find_licenses
@@ -192,3 +196,34 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(shares, F.col("place")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest the lines of each conversation, whose turns follow each other in order; none is held whole."""
+    current, digest = None, None
+    for batch in batches:
+        done = []
+        for conv_id, place, line in zip(*(column.to_pylist() for column in batch.columns)):
+            if place == 0:
+                if digest:
+                    done.append((current, digest.hexdigest()))
+                current, digest = conv_id, hashlib.sha256(line.encode())
+            else:
+                digest.update(b"\n" + line.encode())
+        yield _digest_rows(done, batch.schema.field(0).type)
+    if digest:
+        yield _digest_rows([(current, digest.hexdigest())], batch.schema.field(0).type)
+
+
+def _digest_rows(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], kind), pa.array([x for _, x in rows], pa.string())], ["of", "sha256"])
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults and best repair of every conversation, with a digest of its repaired turns as `role:text` lines."""
+    conversations, repaired = repair_conversations(turns)
+    lines = repaired.select("conv_id", "place", F.concat_ws(":", "role", "text").alias("line"))
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    digests = lines.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInArrow(_conversation_digests, f"of {kind}, sha256 string")
+    found = conversations.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+    return found.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(b""), 256))).drop("sha256")
