@@ -17,6 +17,8 @@ so parsing stays in the JVM.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,51 +65,48 @@ def read_landing_tree(
     spark: SparkSession,
     root: str,
     freqs: tuple[str, ...] = ("15m", "1d"),
-    skip_years: frozenset[int] | set[int] = frozenset(),
+    choose: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Files under ``root/<freq>/`` as landing rows, with paths relative to ``root``.
 
-    Directories are handed to the reader, which lists them in parallel; no
-    file list passes through the driver. A missing frequency folder is
-    reported in the log and gives no rows. ``content`` is null for a file that
-    is not UTF-8.
+    A missing frequency folder is reported in the log and gives no rows.
+    ``content`` is null for a file that is not UTF-8.
 
-    With ``skip_years`` only files in day directories of other years are read:
-    the tree is listed first, without opening a file, and the reader gets the
-    remaining day directories.
+    With ``choose`` the tree is listed first, without opening a file, and only
+    the files among the rows that ``choose`` returns are read. Their paths pass
+    through the driver, where Spark keeps its own list of the same files.
     """
     root = root.rstrip("/")
-    frames = [spark.createDataFrame([], LANDING_SCHEMA)]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    out = spark.createDataFrame([], LANDING_SCHEMA)
     for freq in freqs:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         try:
-            df = reader.load(f"{root}/{freq}")
+            files = reader.load(f"{root}/{freq}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             log.warning("no landing folder %s/%s", root, freq)
             continue
-        if skip_years:
-            day_dir = F.regexp_extract("path", r"^(.*/[0-9]{8})/[^/]+$", 1).alias("day_dir")
-            year = F.substring(F.substring_index("day_dir", "/", -1), 1, 4).cast("int")
-            days = df.select(day_dir).distinct().where((F.col("day_dir") != "") & ~year.isin(*skip_years)).collect()
-            if not days:
+        if choose:
+            listed = _landing_rows(files, freq).withColumn("content", F.lit(None).cast("string"))
+            chosen = [f"{root}/{row['path']}" for row in choose(listed).select("path").collect()]
+            if not chosen:
                 continue
-            df = reader.load(sorted(r["day_dir"] for r in days))
-        rel = F.regexp_extract(F.col("path"), rf"(?:^|/)({freq}/.*)$", 1)
-        frames.append(df.select(
-            rel.alias("path"),
-            F.lit(freq).alias("freq"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-        ))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+            files = reader.load([re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in sorted(chosen)])
+        out = out.unionByName(_landing_rows(files, freq))
     return out
 
 
+def _landing_rows(files: DataFrame, freq: str) -> DataFrame:
+    return files.select(
+        F.regexp_extract(F.col("path"), rf"(?:^|/)({freq}/.*)$", 1).alias("path"),
+        F.lit(freq).alias("freq"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
 def file_catalog(landing: DataFrame, freq: str | None = None) -> DataFrame:
     """CSV files in 8-digit day directories at any depth, with day, month and year.
 
@@ -246,15 +245,20 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
 
 
-def storable_lines(catalog: DataFrame, staging: str, quarantine: str) -> DataFrame:
-    """Parse files once into ``staging`` and return the lines that can be stored.
+def stage_lines(catalog: DataFrame, staging: str) -> DataFrame:
+    """Parse files once into the Parquet table ``staging`` and return it: every line, with the reason if it can't be stored."""
+    columns = ["freq", "path", "month", "line_no", "reason", "line", *DECLARED_NAMES, "extra"]
+    parse_lines(catalog).select(*columns).write.parquet(staging)
+    return catalog.sparkSession.read.parquet(staging)
 
-    The others are appended to the Parquet table ``quarantine``: path,
-    line_no, reason, line and the time of the run, ``quarantined_at``.
-    """
-    parse_lines(catalog).select("path", "month", "line_no", "reason", "line", *DECLARED_NAMES, "extra").write.parquet(
-        staging
-    )
-    staged = catalog.sparkSession.read.parquet(staging)
-    quarantined(staged).withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
-    return staged.where(F.col("reason").isNull()).drop("reason", "line")
+
+def add_to_quarantine(lines: DataFrame, quarantine: str) -> None:
+    """Append the lines that can't be stored: path, line_no, reason, line and the time of the run, ``quarantined_at``."""
+    quarantined(lines).withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(quarantine)
+
+
+def storable_lines(catalog: DataFrame, staging: str, quarantine: str) -> DataFrame:
+    """Parse files once into ``staging`` and return the lines that can be stored; the others go to ``quarantine``."""
+    staged = stage_lines(catalog, staging)
+    add_to_quarantine(staged, quarantine)
+    return staged.where(F.col("reason").isNull()).drop("freq", "reason", "line")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import re
 import tempfile
 import uuid
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import series_order
 from sparkbars.functions.time import local_midnight_utc
+from sparkbars.sources.ledger import exists
 
 FREQS = ("15m", "1d")
 PARTITIONS = {"15m": ["year", "month"], "1d": ["year"]}
@@ -124,6 +126,39 @@ def filter_bob_range(df: DataFrame, start_date: str, end_date: str) -> DataFrame
     return df.where((F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)))
 
 
+# A store file's path from its store on: partition folders and name.
+RELATIVE = r"(?:[a-z]+=[^/]+/)*[^/]+$"
+RANGES = "file string, first timestamp, last timestamp"
+
+
+def store_files(spark: SparkSession, path: str) -> list[str]:
+    """Parquet files below ``path``, as relative paths; none is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    return [re.search(RELATIVE, file)[0] for file in listed.inputFiles()]
+
+
+def _ranges(spark: SparkSession, store_root: str, freq: str) -> DataFrame | None:
+    path = f"{store_root.rstrip('/')}/ranges/{freq}"
+    return spark.read.schema(RANGES).parquet(path) if exists(spark, path) else None
+
+
+def index_ranges(spark: SparkSession, store_root: str, freq: str) -> None:
+    """Note the first and last bar start of every store file that the index ``<store root>/ranges`` lacks.
+
+    Only ``bob`` is read, and only of new files. Entries of files that an
+    overwrite removed stay, and match nothing.
+    """
+    root = store_root.rstrip("/")
+    files = store_files(spark, f"{root}/{freq}") if exists(spark, f"{root}/{freq}") else []
+    known = _ranges(spark, root, freq)
+    new = set(files) - ({row["file"] for row in known.select("file").collect()} if known else set())
+    if new:
+        bars = spark.read.schema("bob timestamp").parquet(*[f"{root}/{freq}/{file}" for file in sorted(new)])
+        file = F.regexp_extract("_metadata.file_path", RELATIVE, 0)
+        found = bars.groupBy(file.alias("file")).agg(F.min("bob").alias("first"), F.max("bob").alias("last"))
+        found.coalesce(1).write.mode("append").parquet(f"{root}/ranges/{freq}")
+
+
 def load_store(
     spark: SparkSession,
     store_root: str,
@@ -137,13 +172,30 @@ def load_store(
     Dates are inclusive local dates; without one the range is open on that
     side. ``symbols`` of None loads all. Rows of one bar are in the order of
     their revisions.
+
+    Files whose bar starts all miss the range are not opened, as the range
+    index tells. It goes by the bars themselves, so a bar in the partition of
+    another month is found; files that are not in the index are read.
     """
     check_freq(freq)
-    bars = _of_symbols(scan_bars(spark, f"{store_root.rstrip('/')}/{freq}"), symbols)
+    path = f"{store_root.rstrip('/')}/{freq}"
+    inside = F.lit(True)
     if start_date:
-        bars = bars.where(F.col("bob") >= F.lit(local_midnight_utc(start_date)))
+        inside &= F.col("bob") >= F.lit(local_midnight_utc(start_date))
     if end_date:
-        bars = bars.where(F.col("bob") < F.lit(local_midnight_utc(end_date, days=1)))
+        inside &= F.col("bob") < F.lit(local_midnight_utc(end_date, days=1))
+    ranges = _ranges(spark, store_root, freq) if start_date or end_date else None
+    if ranges is None:
+        bars = scan_bars(spark, path)
+    else:
+        before = F.lit(False) if not end_date else F.col("first") >= F.lit(local_midnight_utc(end_date, days=1))
+        after = F.lit(False) if not start_date else F.col("last") < F.lit(local_midnight_utc(start_date))
+        missed = {row["file"] for row in ranges.where(before | after).select("file").collect()}
+        files = sorted(store_files(spark, path))
+        wanted = [file for file in files if file not in missed] or files[:1]  # one file gives the columns
+        reader = spark.read.option("mergeSchema", "true").option("basePath", path)
+        bars = reader.parquet(*[f"{path}/{file}" for file in wanted])
+    bars = _of_symbols(bars, symbols).where(inside)
     if "received_at" not in bars.columns:
         bars = bars.withColumn("received_at", F.lit(None).cast("timestamp"))
     return bars.orderBy("symbol", *series_order())

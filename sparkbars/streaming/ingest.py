@@ -1,80 +1,26 @@
-"""Continuous ingest of landing files into the partitioned bar stores.
+"""Continuous ingest of landing files into the bar stores of the batch ingest.
 
 The input is a stream of landing rows (one per file, as produced by
 ``sources.landing.read_landing_tree`` or a file source over landing tables).
-Every catalogued file is parsed by header name as in the batch ingest; no
-year is skipped. Three file-sink queries write the intraday store (by year
-and month), the daily store (by year) and the quarantine. Spark's file sink
-records committed files in a log next to the data and resumes from the
-query checkpoint, so after a restart no file is read twice or skipped; the
-stores must be read through Spark, which honours that log.
+Each batch is an ordinary ingest run that takes in the files which the ledger
+lacks, whatever their year. A batch that is repeated after a stop therefore
+completes what is missing and stores nothing twice, and batch and streaming
+runs can share a store, as long as one runs at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkbars.functions.time import local_year
-from sparkbars.sources import landing
+from sparkbars.plans.ingest import ingest
 
-STORE_COLUMNS = [n for n, _ in landing.DECLARED]
 
+def start_stream_ingest(files: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start to ingest a stream of files; by default it ends when all files that are there have been taken in."""
 
-def parsed_stream(files: DataFrame) -> DataFrame:
-    """Lines of catalogued files with their store year and path month."""
-    catalog = landing.file_catalog(files)
-    return landing.parse_lines(catalog).select(
-        "freq", "path", "line_no", "reason", "line", *STORE_COLUMNS,
-        local_year("bob").alias("store_year"), F.col("month"),
-    )
+    def take_in(batch: DataFrame, _: int) -> None:
+        ingest(batch.sparkSession, batch, store_root, mode="new_files")
 
-
-def start_stream_ingest(
-    files: DataFrame,
-    store_root: str,
-    checkpoint_root: str,
-    trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start the three sink queries; returns them so the caller can wait or stop."""
-    trigger = trigger or {"availableNow": True}
-    parsed = parsed_stream(files)
-    good = parsed.where(F.col("reason").isNull())
-    root = store_root.rstrip("/")
-    sinks = [
-        (
-            good.where(F.col("freq") == "15m").select(*STORE_COLUMNS, F.col("store_year").alias("year"), "month"),
-            f"{root}/15m", ["year", "month"], "15m",
-        ),
-        (
-            good.where(F.col("freq") == "1d").select(*STORE_COLUMNS, F.col("store_year").alias("year")),
-            f"{root}/1d", ["year"], "1d",
-        ),
-        (
-            parsed.where(F.col("reason").isNotNull()).select("freq", "path", "line_no", "reason", "line"),
-            f"{root}/_quarantine", [], "quarantine",
-        ),
-    ]
-    queries = []
-    for df, path, parts, name in sinks:
-        w = (
-            df.writeStream.format("parquet")
-            .option("path", path)
-            .option("compression", "zstd")
-            .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{name}")
-            .outputMode("append")
-        )
-        if parts:
-            w = w.partitionBy(*parts)
-        queries.append(w.trigger(**trigger).start())
-    return queries
-
-
-def read_streamed_stores(spark: SparkSession, store_root: str) -> DataFrame:
-    """Both streamed stores as one table with ``freq``; daily rows have a null month."""
-    root = store_root.rstrip("/")
-    cols = ["freq", *STORE_COLUMNS, "year", "month"]
-    a = spark.read.parquet(f"{root}/15m").withColumn("freq", F.lit("15m"))
-    b = spark.read.parquet(f"{root}/1d").withColumn("freq", F.lit("1d"))
-    return a.unionByName(b, allowMissingColumns=True).select(*cols)
+    writer = files.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkbars.plans import ingest
 from sparkbars.plans.landing_jobs import typed_scan
 from sparkbars.sources import landing
+from sparkbars.sources.ledger import read_ledger
 
 STD = "exchange,symbol,open,close,high,low,amount,volume,bob,eob,type,sequence"
 
@@ -197,11 +198,43 @@ def test_stopped_run_is_resumed_in_the_same_mode(spark, tree, monkeypatch):
     assert {os.path.join(path, name) for path, _, names in os.walk(root) for name in names} == files
 
 
-def test_stored_years_are_not_opened(spark, tree):
-    files = landing.read_landing_tree(spark, tree, skip_years={2024})
+def test_files_left_out_are_not_opened(spark, tree):
+    def without(*years):
+        return lambda files: landing.file_catalog(files).where(~F.col("year").isin(*years))
+
+    files = landing.read_landing_tree(spark, tree, choose=without(2024))
     assert sorted(path.split("/")[-2] for path in files.inputFiles()) == ["20231229", "20260105"]
     assert sorted(r["path"] for r in files.collect()) == ["15m/202601/20260105/000001.csv", "1d/2023/202312/20231229/all.csv"]
-    assert landing.read_landing_tree(spark, tree, skip_years={2023, 2024, 2026}).collect() == []
+    assert landing.read_landing_tree(spark, tree, choose=without(2023, 2024, 2026)).collect() == []
+
+
+@pytest.mark.parametrize("mode", ["incremental", "new_files"])
+def test_lines_of_another_year_are_stored_once(spark, mode):
+    """No bar of the folder lies in its own year, so no partition of that year ever tells that it was taken in."""
+    root, store = (tempfile.mkdtemp(prefix="sparkbars-tree-") for _ in range(2))
+    rows = [line("2024-12-31", 9, 30, "8.0", "8.5", eob_hh=15, eob_mm=0), line("2024/12/31", 9, 30, "8.0", "8.5")]
+    write(root, "1d/2025/202501/20250102/all[1].csv", "\n".join([STD, *rows]) + "\n")
+    for _ in range(3):
+        ingest.ingest(spark, root, store, freq="1d", mode=mode).collect()
+        assert ingest.read_store(spark, store, "1d").count() == 1
+        assert spark.read.parquet(f"{store}/quarantine/1d").count() == 1
+    entry = read_ledger(spark, store).first()
+    assert (entry["run"], entry["state"], entry["n_stored"], entry["n_quarantined"]) == (1, "stored", 1, 1)
+
+
+def test_new_files_of_stored_years(spark):
+    root, store = (tempfile.mkdtemp(prefix="sparkbars-tree-") for _ in range(2))
+    for day, mode in ((4, "incremental"), (5, "incremental"), (6, "new_files"), (6, "overwrite")):
+        write(root, f"1d/2024/202403/2024030{day}/all.csv", STD + "\n" + line(f"2024-03-0{day}", 9, 30, "8.0", "8.5") + "\n")
+        ingest.ingest(spark, root, store, freq="1d", mode=mode).collect()
+    found = {r["path"][-12:-8]: (r["run"], r["state"]) for r in read_ledger(spark, store).collect()}
+    assert found == {f"030{day}": (3, "stored") for day in (4, 5, 6)} and ingest.read_store(spark, store, "1d").count() == 3
+    os.remove(os.path.join(root, "1d/2024/202403/20240304/all.csv"))
+    ingest.ingest(spark, root, store, freq="1d", mode="overwrite").collect()
+    assert {r["path"][-12:-8]: r["state"] for r in read_ledger(spark, store).collect()}["0304"] == "replaced"
+    write(root, "1d/2024/202403/20240304/all.csv", STD + "\n" + line("2024-03-04", 9, 30, "8.0", "8.5") + "\n")
+    ingest.ingest(spark, root, store, freq="1d", mode="new_files").collect()
+    assert ingest.read_store(spark, store, "1d").count() == 3
 
 
 def test_file_that_is_not_utf8_is_quarantined(spark):
