@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkbars.functions.time import local_month, local_year
 from sparkbars.operators import revisions
 from sparkbars.operators.validation import validate_bars, validate_requests
+from sparkbars.plans import store_care
 from sparkbars.sources import store
 from tests.bars import bar, frame, local
 
@@ -119,3 +120,40 @@ def test_duplicate_report(spark):
     assert (rep[0]["n_rows"], rep[0]["n_distinct"], rep[0]["conflict"]) == (3, 2, False)
     rep2 = revisions.duplicate_report(frame(spark, [a, bar("TEST", t, 2.0)])).collect()
     assert rep2[0]["conflict"] is True
+
+
+def test_merged_table_has_one_row_for_each_bar(spark, tmp_path):
+    """Two halves of an arrival day, then the first one again; months that get no rows keep their files."""
+    path = str(tmp_path / "table")
+    early, late = local(2024, 1, 31, 10, 0), local(2024, 2, 1, 10, 0)
+    halves = [
+        [bar("TEST", early, 1.0, sequence=1), bar("TEST", late, 5.0, sequence=2), bar("OTHER", late, 7.0)],
+        [bar("TEST", late, 6.0, sequence=3), bar("TEST", late, 4.0, sequence=1)],
+    ]
+    for half in (0, 1, 0):
+        january = {file.name for file in (tmp_path / "table").glob("bar_month=202401/*")}
+        store_care.merge_bars(frame(spark, halves[half]), path)
+        assert half == 0 or january == {file.name for file in (tmp_path / "table").glob("bar_month=202401/*")}
+        values = sorted((r["symbol"], r["close"]) for r in store_care.merged_bars(spark, path).collect())
+        assert values == [("OTHER", 7.0), ("TEST", 1.0), ("TEST", 5.0 if not january else 6.0)]
+
+
+def test_load_opens_only_files_in_range(spark, tmp_path):
+    """A January bar in the partition of March is found; files of other times are left closed, new ones are read."""
+    root = str(tmp_path)
+
+    def add(month, *days):
+        rows = [bar("TEST", local(2024, m, day, 10, 0), float(10 * m + day)) for m, day in days]
+        placed = frame(spark, rows).withColumn("month", F.lit(202400 + month))
+        store.write_bars(placed.coalesce(1), f"{root}/15m", ["year", "month"], mode="append")
+
+    add(1, (1, 1), (1, 2))
+    add(2, (2, 1), (2, 2))
+    add(3, (3, 1), (1, 9))
+    store.index_ranges(spark, root, "15m")
+    january = store.load_store(spark, root, "TEST", "2024-01-01", "2024-01-31")
+    assert [r["close"] for r in january.collect()] == [11.0, 12.0, 19.0]
+    assert not any("month=202402" in file for file in january.inputFiles())
+    assert store.load_store(spark, root, None, "2025-01-01").collect() == []
+    add(2, (1, 5))
+    assert [r["close"] for r in store.load_store(spark, root, "TEST", "2024-01-01", "2024-01-31").collect()] == [11.0, 12.0, 15.0, 19.0]
