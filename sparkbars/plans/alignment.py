@@ -71,6 +71,16 @@ def snapshot(days: DataFrame, at: _dt.datetime, features: list[str] = FEATURE_CO
                        *[F.col(f"_b.{c}").alias(PREFIX + c) for c in features])
 
 
+def with_daily_indicators(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """Attach the daily close, SMA(20), RSI(14) and ATR(14) of the last closed day to rows with a symbol and a time ``bob``.
+
+    Exact repeated daily rows carry different indicator values (each sees its
+    twin in its window); the later one in series order is taken.
+    """
+    days = indicators.compute(days, sma=[("close", 20)], rsi=[("close", 14)], atr=[14], position="_series_pos")
+    return align_daily(bars, days, ["close", "close_sma_20", "close_rsi_14", "atr_14"], tiebreak=("_series_pos",))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder.
 # ---------------------------------------------------------------------------
@@ -111,15 +121,8 @@ def aligned_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_indicators_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intraday bars with the daily close, SMA(20), RSI(14) and ATR(14) of the last closed day.
-
-    Exact repeated daily rows carry different indicator values (each sees its
-    twin in its window); the later one in series order is taken.
-    """
-    days = indicators.compute(daily(spark, data_dir), sma=[("close", 20)], rsi=[("close", 14)], atr=[14],
-                              position="_series_pos")
-    return align_daily(intraday(spark, data_dir), days, ["close", "close_sma_20", "close_rsi_14", "atr_14"],
-                       tiebreak=("_series_pos",))
+    """Intraday bars with the daily close, SMA(20), RSI(14) and ATR(14) of the last closed day."""
+    return with_daily_indicators(intraday(spark, data_dir), daily(spark, data_dir))
 
 
 def align_daily_with_eob(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ ENTRY = (
     "path string, freq string, size_bytes bigint, modified_at timestamp, run int, state string, "
     "n_stored bigint, n_quarantined bigint"
 )
+# What a table of files may lack.
+FACTS = {"size_bytes": "bigint", "modified_at": "timestamp"}
 STARTED, REPLACED = "started", "replaced"
 
 
@@ -39,5 +41,6 @@ def add_entries(files: DataFrame, store_root: str, run: int, state: F.Column | s
     """Append an entry for each file; with ``counts`` the files carry the numbers of their lines."""
     numbers = ["n_stored", "n_quarantined"] if counts else [F.lit(None).cast("bigint").alias(n) for n in ("n_stored", "n_quarantined")]
     state = F.lit(state) if isinstance(state, str) else state
-    entries = files.select("path", "freq", "size_bytes", "modified_at", F.lit(run).alias("run"), state.alias("state"), *numbers)
+    facts = [F.col(n) if n in files.columns else F.lit(None).cast(kind).alias(n) for n, kind in FACTS.items()]
+    entries = files.select("path", "freq", *facts, F.lit(run).alias("run"), state.alias("state"), *numbers)
     entries.write.mode("append").parquet(f"{store_root.rstrip('/')}/ledger")

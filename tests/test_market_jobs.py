@@ -99,6 +99,6 @@ def test_merging_days_keeps_the_last_revision_and_can_be_repeated(spark):
     later = frame(spark, [bar("A", at, 9.0, sequence=2, received_at=local(2024, 3, 6)),
                           bar("B", at, 6.0, sequence=1, received_at=local(2024, 3, 6))])
     for batch in (first, later, first):
-        store_care.merge_days(batch, path)
+        store_care.merge_bars(batch, path)
     merged = store_care.merged_bars(spark, path).collect()
     assert sorted((r["symbol"], r["close"]) for r in merged) == [("A", 2.0), ("B", 6.0)]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sparkbars.plans import alignment, indicator_jobs, landing_jobs, market_jobs, signal_jobs, store_care, store_jobs
+from sparkbars.plans import alignment, indicator_jobs, landing_jobs, market_jobs, research_jobs, signal_jobs, store_care, store_jobs
 from tests.compare import diff_report, duckdb_frame
 
 CASES = [
@@ -67,6 +67,11 @@ CASES = [
     (market_jobs.multi_timeframe_features, market_jobs.MULTI_TIMEFRAME_FEATURES_SQL),
     (signal_jobs.factor_ic, signal_jobs.FACTOR_IC_SQL),
     (signal_jobs.macd_signal_returns, signal_jobs.MACD_SIGNAL_RETURNS_SQL),
+    (research_jobs.bar_history, research_jobs.BAR_HISTORY_SQL),
+    (research_jobs.unusual_volume, research_jobs.UNUSUAL_VOLUME_SQL),
+    (research_jobs.market_beta, research_jobs.MARKET_BETA_SQL),
+    (research_jobs.strategy_sweep, research_jobs.STRATEGY_SWEEP_SQL),
+    (research_jobs.intraday_backtest, research_jobs.INTRADAY_BACKTEST_SQL),
 ]
 
 
