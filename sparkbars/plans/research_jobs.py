@@ -1,7 +1,8 @@
-"""Market research on stored bars: how bars changed over time, unusual volume, market beta, and two backtests."""
+"""Market research on stored bars: how bars changed over time, unusual volume, market beta, backtests and forecasts."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from sparkbars.operators import indicators
 from sparkbars.operators.revisions import final_bars
 from sparkbars.plans.alignment import DAILY_INDICATORS_ALIGNED_SQL, with_daily_indicators
 from sparkbars.plans.indicator_jobs import FINAL_BARS_SQL
-from sparkbars.plans.signal_jobs import MACD_SIGNAL_RETURNS_SQL, cross_returns
+from sparkbars.plans.signal_jobs import FACTORS, MACD_SIGNAL_RETURNS_SQL, cross_returns, predictors
 from sparkbars.plans.tables import daily, intraday
 
 # The symbol of the market index.
@@ -29,6 +30,9 @@ SLIPPAGE = 0.001
 # Averages and returns must exceed a level by more than this, so that rounding decides nothing.
 MARGIN = 1e-9
 
+# Keeps the coefficients of a forecast small where factors hardly vary.
+PENALTY = 0.001
+
 FAST, SLOW = (5, 10, 15, 20), (30, 60, 90, 120)
 
 
@@ -147,6 +151,39 @@ def backtest(bars: DataFrame, days: DataFrame) -> DataFrame:
     return result.withColumn("drawdown", F.col("equity") / F.greatest(F.max("equity").over(so_far), F.lit(1.0)) - 1)
 
 
+def _solve(products: list[float], with_return: list[float]) -> list[float]:
+    """Coefficients of least squares with a small penalty on all but the constant."""
+    n = len(with_return)
+    penalty = np.diag([0.0] + [PENALTY] * (n - 1))
+    return np.linalg.solve(np.array(products).reshape(n, n) + penalty, np.array(with_return)).tolist()
+
+
+def forecasts(days: DataFrame, least_rows: int = 100) -> DataFrame:
+    """Forecast each symbol's next daily return with a linear model of its factors, fitted anew for every local month.
+
+    A month's model learns from all rows whose return was known before the
+    month began. Rows are summed up once, by the month from which they are
+    known; the sums of earlier months are then added up, a few numbers a month.
+    """
+    rows = predictors(days).withColumn("rsi", F.col("rsi") / 100)
+    rows = rows.where(F.greatest(*[F.col(name).isNull() for name in FACTORS]) == F.lit(False))
+    rows = rows.withColumn("month", F.trunc(local_date("bob"), "month"))
+    x = [F.lit(1.0), *map(F.col, FACTORS)]
+    sums = {f"s{i}": F.sum(value) for i, value in enumerate([a * b for a in x for b in x] + [a * F.col("next_return") for a in x])}
+    known = F.add_months(F.trunc(local_date("next_bob"), "month"), 1)
+    learned = rows.where(F.col("next_return").isNotNull()).groupBy(known.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_train"), *[total.alias(name) for name, total in sums.items()]
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    months = rows.select("month").union(learned.select("month")).distinct().join(learned, "month", "left")
+    months = months.select("month", *[F.sum(name).over(so_far).alias(name) for name in ("n_train", *sums)]).where(F.col("n_train") >= least_rows)
+    names, size = list(sums), len(x) ** 2
+    fit = F.udf(_solve, "array<double>", useArrow=True)(F.array(*names[:size]), F.array(*names[size:]))
+    models = months.select("month", "n_train", fit.alias("b"))
+    forecast = sum((F.get("b", F.lit(i)) * value for i, value in enumerate(x[1:], 1)), F.get("b", F.lit(0)))
+    return rows.join(models, "month").select("symbol", "bob", "n_train", forecast.alias("forecast"), F.col("next_return").alias("actual"))
+
+
 def bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of every intraday bar, to load the market as it was known at any past moment."""
     return versions(intraday(spark, data_dir))
@@ -172,6 +209,11 @@ def intraday_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(intraday(spark, data_dir), daily(spark, data_dir))
 
 
+def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next daily returns, forecast by a model that never sees the future."""
+    return forecasts(daily(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 # ---------------------------------------------------------------------------

@@ -17,8 +17,11 @@ from sparkbars.plans.tables import daily, intraday
 CROSS_LEVEL = 1e-9
 
 
-def factor_correlations(days: DataFrame) -> DataFrame:
-    """Per daily bar start and factor, the rank correlation with the next bar's return over all symbols.
+FACTORS = ("rsi", "macd", "sma_gap")
+
+
+def predictors(days: DataFrame) -> DataFrame:
+    """Factors of every final daily bar, and the return until the symbol's next bar, all rounded to 9 decimals.
 
     Factors are the RSI, the MACD bar relative to the close, and the gap
     between the close and its moving average. A symbol's next bar is found in a
@@ -26,17 +29,22 @@ def factor_correlations(days: DataFrame) -> DataFrame:
     """
     final = final_bars(days.select("symbol", "bob", "close", *REVISION_ORDER))
     rows = indicators.compute(final, sma=[("close", 20)], macd=[("close", 12, 26, 9)], rsi=[("close", 14)])
-    following = F.lead("close").over(Window.partitionBy("symbol").orderBy("bob"))
-    factors = {
+    following = Window.partitionBy("symbol").orderBy("bob")
+    values = {
         "rsi": F.col("close_rsi_14"),
         "macd": F.try_divide("close_macd_bar", "close"),
         "sma_gap": F.try_divide("close", "close_sma_20") - 1,
+        "next_return": F.try_divide(F.lead("close").over(following), F.col("close")) - 1,
     }
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("factor"), F.round(value, 9).alias("value")) for name, value in factors.items()
-    ]))
-    rows = rows.withColumn("next_return", F.round(F.try_divide(following, F.col("close")) - 1, 9))
-    rows = rows.select("bob", "next_return", pairs.alias("f")).select("bob", "next_return", "f.factor", "f.value")
+    return rows.select(
+        "symbol", "bob", F.lead("bob").over(following).alias("next_bob"), *[F.round(v, 9).alias(name) for name, v in values.items()]
+    )
+
+
+def factor_correlations(days: DataFrame) -> DataFrame:
+    """Per daily bar start and factor, the rank correlation with the next bar's return over all symbols."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("factor"), F.col(name).alias("value")) for name in FACTORS]))
+    rows = predictors(days).select("bob", "next_return", pairs.alias("f")).select("bob", "next_return", "f.factor", "f.value")
     return rank_correlation(rows, ["bob", "factor"], "value", "next_return")
 
 

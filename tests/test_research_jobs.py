@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
+
 from sparkbars.plans import research_jobs
+from sparkbars.plans.signal_jobs import predictors
 from tests.bars import bar, daily_bar, frame, local
 
 DAY = dt.date(2024, 3, 4)
@@ -63,3 +66,26 @@ def test_days_without_trades_keep_the_equity(spark):
     rows = [bar("A", local(2024, 3, day, 9, 30), 1.0) for day in (4, 5)]
     found = research_jobs.backtest(frame(spark, rows), frame(spark, [daily_bar("A", DAY, 1, 1, 1, 1, 1, 1)])).orderBy("date").collect()
     assert [tuple(r)[1:] for r in found] == [(0, 0.0, 1.0, 0.0)] * 2
+
+
+def test_forecasts_learn_from_the_past_alone(spark):
+    draw = np.random.default_rng(3)
+    prices = 20 * np.exp(np.cumsum(draw.normal(0, 0.02, (5, 130)), axis=1))
+    days = [DAY + dt.timedelta(days=i) for i in range(130)]
+    rows = [daily_bar(f"S{k}", day, c, c, c, c, 1, 1) for k, series in enumerate(prices.tolist()) for day, c in zip(days, series) if day.day != 9 + k]
+    bars = frame(spark, rows)
+    table = predictors(bars).dropna(subset=["rsi", "macd", "sma_gap"]).toPandas()
+    x = np.column_stack([np.ones(len(table)), table.rsi / 100, table.macd, table.sma_gap])
+    bob, following = (table[c].dt.tz_localize("UTC").dt.tz_convert("Asia/Shanghai").dt.tz_localize(None) for c in ("bob", "next_bob"))
+    expected = {}
+    for month in bob.dt.to_period("M").unique():
+        past = (following < month.start_time) & table.next_return.notna()
+        if past.sum() >= 100:
+            fit = np.linalg.solve(x[past].T @ x[past] + np.diag([0, 0.001, 0.001, 0.001]), x[past].T @ table.next_return[past])
+            for i in np.flatnonzero(bob.dt.to_period("M") == month):
+                expected[table.symbol[i], table.bob[i]] = past.sum(), x[i] @ fit
+    found = research_jobs.forecasts(bars).toPandas()
+    assert len(found) == len(expected) > 200
+    for row in found.itertuples():
+        n_train, forecast = expected[row.symbol, row.bob]
+        assert row.n_train == n_train and abs(row.forecast - forecast) < 1e-9
