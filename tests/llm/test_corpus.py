@@ -207,13 +207,37 @@ def test_fingerprints_find_near_copies(spark):
     for i in range(30):
         own = sentence(i, 450).split()
         rows += [(i, " ".join(own)), (100 + i, " ".join("changed" if k % 45 == 22 else word for k, word in enumerate(own)))]
-    prints = simhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).localCheckpoint()
+    prints = simhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"]).cache()
     asked = prints.filter("doc_id < 100")
     ids = {(r.high, r.low): r.doc_id for r in asked.collect()}
     found = {(ids[r.high, r.low], r.doc_id) for r in simhash.find_within(prints, asked).collect()}
     assert found <= {(i, j) for i in range(30) for j in (i, 100 + i)} and len(found) >= 58
 
 
+@pytest.mark.parametrize("radius", [3, simhash.NEAR])
+def test_every_fingerprint_within_the_radius_is_found(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "GROUP", 8)  # so that a key has several arrays
+    draw = random.Random(radius)
+    known = []
+    for _ in range(12):
+        base = draw.getrandbits(128)
+        known += [base, base]
+        for n in (1, radius - 1, radius, radius + 1):
+            spread = [16 * (k % 8) + k // 8 for k in range(n)]  # the hardest case: all blocks differ alike
+            for places in (spread, draw.sample(range(128), n), range(n)):
+                known.append(base ^ sum(1 << place for place in places))
+    signed = [tuple(word - (word >> 63 << 64) for word in (x >> 64, x % 2**64)) for x in known]
+    prints = spark.createDataFrame([(i, *words) for i, words in enumerate(signed)], "doc_id long, high long, low long")
+    asked = prints.filter("doc_id % 5 = 0")
+    near = {signed[i]: {j for j, x in enumerate(known) if (x ^ known[i]).bit_count() <= radius} for i in range(0, len(known), 5)}
+    found = {}
+    for row in simhash.find_within(prints, asked, radius).collect():
+        found.setdefault((row.high, row.low), []).append(row.doc_id)
+    assert {words: sorted(ids) for words, ids in found.items()} == {words: sorted(ids) for words, ids in near.items()}
+    counted = simhash.count_within(prints, asked, radius).collect()
+    assert {(r.high, r.low): r.n_within for r in counted} == {words: len(ids) for words, ids in near.items()}
+
+
 def test_main_text(spark):
     html = (
         "<title>No</title><nav><a href=/>Menu</a></nav><div class='cookie-notice'>We use cookies on this site.</div>"
