@@ -80,25 +80,32 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last third comes from the next one, and how alike they are.
 
-    `n_within` counts the near copies by fingerprint, itself included, for ids divisible by 50.
+    `n_within` counts the near copies by fingerprint, itself included, for ids divisible by 50. Rows with equal ids are
+    told apart by their texts; rows that are equal in both give one row. Rows without an id come last.
     """
     pairs = with_next(_table(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit(""))), "text")
     n_chars = F.length("text")
     third = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_value", F.lit(1), third))
-    facts = pairs.select("doc_id", "next_id", n_chars.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"))
+    row = ["doc_id", "version"]
+    facts = pairs.select(*row, "next_id", "next_version", n_chars.cast("long").alias("n_chars"), F.sha2(edited.cast("binary"), 256).alias("edited_sha256"))
     versions = F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), edited.alias("text"))))
-    prints = simhash.fingerprints(pairs.select("doc_id", versions.alias("v")).select("doc_id", "v.*"), ["doc_id", "is_edited"])
+    prints = simhash.fingerprints(pairs.select(*row, versions.alias("v")).select(*row, "v.*"), [*row, "is_edited"])
     versions = (
         F.max(F.when(F.col("is_edited") == is_edited, F.col(word))).alias(prefix + word)
         for is_edited, prefix in ((False, ""), (True, "edited_"))
         for word in simhash.WORDS
     )
-    of = stored(facts.join(prints.groupBy("doc_id").agg(*versions), "doc_id"))  # read three times below
-    following = of.select(F.col("doc_id").alias("next_id"), *(F.col(word).alias(f"next_{word}") for word in simhash.WORDS))
+    prints = prints.groupBy(F.col("doc_id").alias("of_id"), F.col("version").alias("of_version")).agg(*versions)
+    own = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version"))
+    of = stored(facts.join(prints, own).drop("of_id", "of_version"))  # read three times below
+    following = of.select(
+        F.col("doc_id").alias("of_id"), F.col("version").alias("of_version"), *(F.col(word).alias(f"next_{word}") for word in simhash.WORDS)
+    )
     asked = F.col("doc_id") % 50 == 0
     within = simhash.count_within(of, of.filter(asked))
-    joined = of.join(following, "next_id").join(within, list(simhash.WORDS), "left")
+    follows = F.col("next_id").eqNullSafe(F.col("of_id")) & (F.col("next_version") == F.col("of_version"))
+    joined = of.join(following, follows).join(within, list(simhash.WORDS), "left")
 
     def likeness(prefix: str):
         words = (*simhash.WORDS, *(prefix + word for word in simhash.WORDS))

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out accuracy. All texts are made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm import decontamination, licenses, simhash
 from sparkbars.llm.html_text import extract_main_text, main_text
-from sparkbars.llm.jobs import tokenizer_file
+from sparkbars.llm.jobs import document_fingerprints, tokenizer_file
 from sparkbars.llm.language import drop_unidentified, identify_languages, learn_languages
 from sparkbars.llm.licenses import NOTICES, NoticeMatcher, find_licenses
 from sparkbars.llm.mixing import mix_sources
@@ -214,6 +215,44 @@ def test_fingerprints_find_near_copies(spark):
     assert found <= {(i, j) for i in range(30) for j in (i, 100 + i)} and len(found) >= 58
 
 
+def test_document_fingerprints_against_plain_python(spark, tmp_path):
+    rows = [(7, sentence(1, 40)), (7, "other words"), (7, "other words"), (5, None), (3, "é中 " * 9), (None, "no id here"), (100, sentence(1, 40)), (50, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = [r.asDict() for r in document_fingerprints(spark, str(tmp_path)).collect()]
+    assert sorted((r["doc_id"] or -1, r["n_chars"]) for r in found) == sorted({(i or -1, len(text or "")) for i, text in rows})
+    by_id = {r["doc_id"]: r for r in found if r["doc_id"] != 7}
+    for i, following in ((5, "é中 " * 9), (3, "no id here"), (None, sentence(1, 40))):
+        text = dict(rows)[i] or ""
+        third = len(text) // 3
+        edited = text[: len(text) - third] + following[:third]
+        assert by_id[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+    assert by_id[100]["fingerprint"] in {r["fingerprint"] for r in found if r["doc_id"] == 7}
+    assert by_id[100]["n_within"] == 2 and by_id[50]["n_within"] == 2 and by_id[5]["n_within"] is None
+    for r in found:
+        bits = (int(r["fingerprint"], 16) ^ int(r["edited_fingerprint"], 16)).bit_count()
+        assert r["near_edited"] == 1 - bits / 128
+    for i, following in ((100, 50), (5, 3), (3, None), (None, 100)):
+        bits = (int(by_id[i]["fingerprint"], 16) ^ int(by_id[following]["fingerprint"], 16)).bit_count()
+        assert by_id[i]["near_next"] == 1 - bits / 128
+
+
+def test_simhash_votes_equal_brute_force(spark):
+    text = "One two, two THREE one two 2"
+    terms = [x.lower() for x in re.findall(r"\w+", text)]
+    pairs = list(zip(terms, [*terms[1:], None]))
+    hashes = spark.createDataFrame(pairs, "a string, b string").select(
+        F.length("a") + F.coalesce(F.length("b"), F.lit(0)), F.xxhash64("a", "b"), F.xxhash64("b", "a", F.lit(1))
+    )
+    votes = [[0] * 64, [0] * 64]
+    for weight, *words in hashes.collect():
+        for place in range(64):
+            for word, of in zip(words, votes):
+                of[place] += weight if word >> place & 1 else -weight
+    expected = [sum(1 << place for place in range(64) if of[place] > 0) for of in votes]
+    row = simhash.fingerprints(spark.createDataFrame([(1, text)], "doc_id long, text string"), ["doc_id"]).first()
+    assert [row.high % 2**64, row.low % 2**64] == expected
+
+
 @pytest.mark.parametrize("radius", [3, simhash.NEAR])
 def test_every_fingerprint_within_the_radius_is_found(spark, monkeypatch, radius):
     monkeypatch.setattr(simhash, "GROUP", 8)  # so that a key has several arrays
