@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -14,11 +15,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkbars.llm.text_bytes import pieces
 
+#: A comment, a declaration or a tag. A tag whose quotes aren't closed ends at the first ">".
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?=>|\Z)|[^>]*+)(?:>|\Z)",
+    re.S,
 )
-_MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'>/]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>]++)))?")
 
 #: Their content is text up to the end tag, not markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -34,11 +37,16 @@ DROPPED = RAW | set(
 )
 #: Words in class, id or role that mark parts beside the article.
 BESIDE = set(
-    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments complementary "
+    "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notification pagination popup promo promotion related replies respond share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of a part's content.
+LAYOUT = set(
+    "area articles bar block body box button buttons container content icons inner item items links list outer posts section text thread "
+    "top bottom left right wrap wrapper".split()
+)
 #: Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _KEEPS_OPEN = {"ul", "ol", "dl", "table"}
@@ -51,6 +59,7 @@ class Node:
     name: str
     parent: Node | None
     dropped: bool = False
+    in_article: bool = False
     parts: list[str | Node] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -60,11 +69,58 @@ class Node:
     total: float = 0.0
 
 
+def _is_beside(marks: str, in_article: bool) -> bool:
+    """Whether class, id or role mark a part beside the article.
+
+    One telling word suffices outside an article. Inside, a name must have no other words than such: `social-history` is
+    a chapter, `social-share` isn't.
+    """
+    for name in marks.lower().split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        if not words.isdisjoint(BESIDE) and (not in_article or words <= BESIDE | LAYOUT):
+            return True
+    return False
+
+
+class _OpenTags:
+    """The open elements from the outermost to the innermost, and where those of each name stand among them."""
+
+    def __init__(self, root: Node):
+        self.tags = [("", root)]
+        self.places: dict[str, list[int]] = {}
+        self.blocks = [0]
+
+    def open(self, name: str, node: Node) -> None:
+        self.places.setdefault(name, []).append(len(self.tags))
+        if name not in INLINE:
+            self.blocks.append(len(self.tags))
+        self.tags.append((name, node))
+
+    def close(self, depth: int) -> None:
+        """Close all elements from `depth` on."""
+        while len(self.tags) > depth:
+            name, _ = self.tags.pop()
+            self.places[name].pop()
+            if name not in INLINE:
+                self.blocks.pop()
+
+    def innermost(self, name: str) -> int | None:
+        """Place of the element that an end tag closes. An inline end tag doesn't close blocks."""
+        places = self.places.get(name)
+        return places[-1] if places and (name not in INLINE or places[-1] > self.blocks[-1]) else None
+
+    def ended_by(self, name: str) -> int:
+        """Place of the outermost element that ends where a block called `name` starts; beyond the last one if none does."""
+        border = max((self.places[x][-1] for x in _KEEPS_OPEN if self.places.get(x)), default=0)
+        ended = (self.places.get(x, []) for x in ENDS.get(name, set()) | {"p"})
+        return min((places[i] for places in ended if (i := bisect(places, border)) < len(places)), default=len(self.tags))
+
+
 def parse(html: str) -> tuple[Node, list[Node]]:
     """The tree of block elements, and its nodes in page order. Unclosed and stray tags are allowed."""
     root = Node("", None)
-    nodes, open_tags = [root], [("", root)]
-    node, at, links = root, 0, 0
+    nodes, open_tags = [root], _OpenTags(root)
+    node, at = root, 0
 
     def text(raw: str) -> None:
         if raw and not node.dropped:
@@ -72,7 +128,7 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             node.parts.append(raw)
             size = len(raw) - raw.count(" ")
             node.chars += size
-            node.link_chars += size if links else 0
+            node.link_chars += size if open_tags.places.get("a") else 0
 
     while match := _TAG.search(html, at):
         text(html[at : match.start()])
@@ -81,47 +137,36 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             continue
         name = match[2].lower()
         if match[1]:
-            if name == "br" or name not in (names := [x for x, _ in open_tags]):
-                continue
-            depth = len(names) - 1 - names[::-1].index(name)
-            if name in INLINE and any(x not in INLINE for x in names[depth:]):
-                continue  # an inline end tag doesn't close blocks
-        elif name in INLINE or name in VOID:
+            depth = open_tags.innermost(name)
+            if depth is not None:
+                open_tags.close(depth)
+                node = open_tags.tags[-1][1]
+            continue
+        if name in INLINE or name in VOID:
             node.tags += 1
             node.link_tags += name == "a"
             if name in ("br", "hr"):
                 text(" ")
             elif name not in VOID:
-                open_tags.append((name, node))
-                links += name == "a"
-            continue
-        else:
-            depth = len(open_tags)
-            ended = ENDS.get(name, set()) | {"p"}
-            for i in range(len(open_tags) - 1, 0, -1):
-                if open_tags[i][0] in ended:
-                    depth = i
-                elif open_tags[i][0] in _KEEPS_OPEN:
-                    break
-        links -= sum(x == "a" for x, _ in open_tags[depth:])
-        del open_tags[depth:]
-        node = open_tags[-1][1] if open_tags else root
-        if match[1]:
+                open_tags.open(name, node)
             continue
+        open_tags.close(open_tags.ended_by(name))
+        node = open_tags.tags[-1][1]
         if name in ("html", "body"):
             continue
-        inside = node
-        while inside and inside.name not in ("article", "main"):
-            inside = inside.parent
-        marks = {x for m in _MARKS.finditer(match[3]) for x in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(match[3])}
+        marks = " ".join(attributes.get(x, "") for x in ("class", "id", "role"))
+        hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I)
+        is_article = name in ("article", "main")
         node = Node(
             name, node,
-            node.dropped or name in DROPPED or name == "header" and not inside or bool(_HIDDEN.search(match[3]))
-            or name not in ("article", "main") and not marks.isdisjoint(BESIDE),
+            node.dropped or name in DROPPED or name == "header" and not node.in_article or bool(hidden)
+            or not is_article and _is_beside(marks, node.in_article),
+            is_article or node.in_article,
         )
         node.parent.parts.append(node)
         nodes.append(node)
-        open_tags.append((name, node))
+        open_tags.open(name, node)
         if name in RAW:
             end = re.compile(rf"</{name}(?=[\s/>])", re.I).search(html, at)
             at = end.start() if end else len(html)
@@ -152,7 +197,8 @@ def _weigh(nodes: list[Node]) -> None:
 def _main_nodes(nodes: list[Node]) -> list[Node]:
     """The subtree with the largest sum, and others that are as dense as the path from it up to the body.
 
-    If that subtree lies in an <article> or <main>, the innermost one is taken whole in its place.
+    If that subtree lies in an <article> or <main>, the innermost one is taken whole in its place. Its neighbours of the
+    same kind belong to it if they hold no links, however short they are.
     """
     _weigh(nodes)
     best = max((x for x in nodes if not x.dropped), key=lambda x: x.total)
@@ -173,7 +219,9 @@ def _main_nodes(nodes: list[Node]) -> list[Node]:
     for node in nodes:
         if id(node.parent) in taken:
             taken.add(id(node))
-        elif node is best or id(node) not in inside and not node.dropped and node.density >= threshold:
+        elif node is best or id(node) not in inside and not node.dropped and (
+            node.density >= threshold or node.parent is best.parent and node.name == best.name and node.chars and not node.link_tags
+        ):
             chosen.append(node)
             taken.add(id(node))
     return chosen

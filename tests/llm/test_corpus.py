@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -313,6 +314,29 @@ def test_main_text_of_a_story_in_several_parts(page, part):
     assert main_text("<nav><a href=/>Menu</a></nav>" + page.format(story + teaser)) == "\n\n".join(parts)
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ("<article data-title='The hidden cost of things'><p>{}</article>", "{}"),
+        ("<article><p>{}<section class=social-history><p>A chapter.</section><div class=social-share>Share it</div></article>", "{}\n\nA chapter."),
+        ("<article><p class=byline>By A. Writer<p>{}</article>", "By A. Writer\n\n{}"),
+        ("<div id=x>{}</div><div id=y>Second part, short.</div>", "{}\n\nSecond part, short."),
+        ("<article><p>{}<div hidden>No</div><div style='display: none'>No</div></article>", "{}"),
+        ("<article><p title='never closed>{}</article>", "{}"),
+    ],
+)
+def test_main_text_keeps_whole_stories(page, expected):
+    story = sentence(1, 140)
+    assert main_text(page.format(story)) == expected.format(story)
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b>", "<p><b>", "<ul><li>", "<a <", "<a title=\"", "</b><i>", "<div></i>"])
+def test_very_long_pages_take_linear_time(tag):
+    start = time.process_time()
+    main_text(tag * (1_000_000 // len(tag)) + "The end.")
+    assert time.process_time() - start < 60
+
+
 @pytest.mark.parametrize("mark", ["{}. ", "({}) ", "* "])
 def test_bsd_licenses_are_told_apart(spark, mark):
     def text(*clauses):
