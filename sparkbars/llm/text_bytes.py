@@ -7,6 +7,7 @@ least 0x80, so words can be found byte by byte without decoding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -49,17 +50,27 @@ def mix(key: np.ndarray) -> np.ndarray:
     return key ^ (key >> np.uint64(32))
 
 
+#: Ranges above this many bytes are digested. Polynomials modulo 2**64 can be made to collide from 1024 bytes on, whatever their multiplier.
+LONGEST = 512
+
+
 class RangeHash:
-    """Hashes of any byte ranges of `data` in constant time each, from prefix sums of a polynomial."""
+    """Hashes of any byte ranges of `data`, in constant time each for all but long ranges, from prefix sums of a polynomial."""
 
     def __init__(self, data: np.ndarray, lower: bool = False, variant: int = 0):
+        self.data, self.lower, self.variant = data, lower, variant
         values = _VALUES[variant][LOWER] if lower else _VALUES[variant]
         power, self.inverse = _POWERS[variant].upto(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(values[data] * power[: len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        hashes = mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+        for i in np.flatnonzero(end - start > LONGEST):
+            content = self.data[start[i] : end[i]]
+            content = LOWER[content] if self.lower else np.ascontiguousarray(content)
+            hashes[i] = int.from_bytes(blake2b(content, digest_size=8, salt=bytes([self.variant])).digest(), "little")
+        return hashes
 
 
 class Spans(NamedTuple):

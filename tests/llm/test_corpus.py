@@ -135,6 +135,16 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
     assert sum(read_shard(row).count(2) for row in shards) >= len(texts)
 
 
+def test_words_made_to_collide_keep_their_own_tokens():
+    """The Thue-Morse word and its complement agree in every polynomial hash modulo 2**64."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    other = word.translate(str.maketrans("ab", "ba"))
+    encoder = PieceEncoder(tokenizer_file())
+    ids, lengths = encoder.encode(pa.array([word, other, word.upper()]), 2)
+    own = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in (word, other, word)]
+    assert ids.tolist() == sum(own, []) and lengths.tolist() == list(map(len, own)) and own[0] != own[1]
+
+
 def test_pieces_that_hold_a_zero_keep_their_own_tokens():
     texts = ["1980's music", "20°C outside", "10€ each", "2010–2020 report", "20\u00a0% less", "0 <0> |0| x0x", None, "plain words after"]
     encoder = PieceEncoder(tokenizer_file())
