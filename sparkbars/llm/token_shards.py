@@ -29,6 +29,10 @@ MOST_PIECES = 400_000
 
 #: Punctuation that may be cut from letters: not the apostrophe of 's, nor what special tokens are written with.
 _PLAIN = (np.arange(256) < 0x80) & ~LETTER & ~DIGIT & ~SPACE & ~np.isin(np.arange(256), [ord(c) for c in "'<|>"])
+#: Kind of each byte: 1 letter, 2 digit, 3 plain punctuation, 0 anything else.
+_KIND = (LETTER + 2 * DIGIT + 3 * _PLAIN).astype(np.uint8)
+#: Whether text may be cut between two bytes, by 4 times the kind of the left one plus that of the right one.
+_CUT = np.isin(np.arange(16), [4 * left + right for left, right in ((1, 2), (1, 3), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2))])
 
 
 class PieceEncoder:
@@ -64,10 +68,9 @@ class PieceEncoder:
         if b"<|" not in raw:  # special tokens are written in one case only
             data = LOWER[data]
             raw = data.tobytes()
-        left, right = data[:-1], data[1:]
+        kind = _KIND[data]
         cut = np.zeros(len(data), bool)
-        cut[1:] = LETTER[left] & (_PLAIN | DIGIT)[right] | DIGIT[left] & (LETTER | DIGIT | _PLAIN)[right]
-        cut[1:] |= _PLAIN[left] & (LETTER | DIGIT)[right]
+        cut[1:] = _CUT[4 * kind[:-1] + kind[1:]]
         spans = runs(~SPACE[data], offsets, cut)
         which, keys = pd.factorize(RangeHash(data)(spans.start, spans.end))
         sample = np.zeros(len(keys), np.int64)

@@ -91,13 +91,10 @@ class WaveletMatrix:
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
         tokens = np.zeros(self.size, np.uint16 if len(self.zeros) <= 16 else np.uint32)
-        places = np.arange(self.size, dtype=np.int32)
         for k in reversed(range(len(self.zeros))):
-            ones = np.unpackbits(self.planes[k], count=self.size)
-            ones_before = np.cumsum(ones, dtype=np.int32)
-            # a one moved behind all zeros, a zero moved up by the ones before it
-            moved = places - ones_before
-            moved += (self.zeros[k] - 1 + 2 * ones_before - places) * ones
-            tokens = tokens.take(moved)
-            tokens |= ones.astype(tokens.dtype) << tokens.dtype.type(len(self.zeros) - 1 - k)
+            ones = np.unpackbits(self.planes[k], count=self.size).view(bool)
+            before = np.empty_like(tokens)  # the order before ones were moved behind zeros
+            before[~ones] = tokens[: self.zeros[k]]
+            before[ones] = tokens[self.zeros[k] :] | tokens.dtype.type(1 << (len(self.zeros) - 1 - k))
+            tokens = before
         return tokens
