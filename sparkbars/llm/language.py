@@ -95,11 +95,11 @@ def _plain(word: bytes) -> str:
     return text if text.isalpha() else "".join(c for c in text if c.isalpha())
 
 
-def learn_languages(labelled: DataFrame, most_texts: int = 400, most_letters: int = 60_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, most_texts: int = 400, most_letters: int = 60_000, most_characters: int = 20_000) -> LanguageModel:
     """Fit on a bounded sample of rows with `text` and `lang`.
 
     Each language has the `most_texts` rows with the smallest hashes of `doc_id` (ties in any order), of which at most
-    the first 20,000 characters each and the most widespread words up to `most_letters` characters are learned.
+    the first `most_characters` characters each and the most widespread words up to `most_letters` characters are learned.
     Rows without text or language teach nothing.
     """
     ids = labelled.filter("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
@@ -107,7 +107,7 @@ def learn_languages(labelled: DataFrame, most_texts: int = 400, most_letters: in
     chosen = ids.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= most_texts).select("doc_id").collect()
     sample = labelled.filter(F.col("doc_id").isin([row.doc_id for row in chosen])).filter("lang is not null")
     texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", F.substring("text", 1, 20_000).alias("text")).collect():
+    for row in sample.select("lang", F.substring("text", 1, most_characters).alias("text")).collect():
         texts.setdefault(row.lang, []).append(row.text or "")
     if not texts:
         return LanguageModel({UNKNOWN: []}, most_letters)
