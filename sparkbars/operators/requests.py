@@ -7,6 +7,11 @@ covers (as far as there are bars) and joined on ``(symbol, local day)``, so the
 work is proportional to the rows returned. The months that the requests cover
 are collected first and applied to the bar scan as literal bounds, so only the
 row groups that they need are read.
+
+The rows returned grow with the requests times the bars of a symbol, so a few
+megabytes of a popular symbol's bars can yield most of them. They are therefore
+counted first, and the bars are dealt out by what they yield: a symbol's day
+that yields more than one task should write is cut into pieces.
 """
 
 from __future__ import annotations
@@ -18,8 +23,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkbars.functions.columns import REVISION_ORDER
 from sparkbars.functions.time import MARKET_OFFSET, local_date, local_midnight_utc
 
+# Rows returned above which the work is spread over more tasks.
+ROWS_PER_TASK = 2_000_000
+
 
 def local_midnight(date_text: Column, days: int = 0, offset: str = MARKET_OFFSET) -> Column:
     """Instant of local midnight of a ``YYYY-MM-DD`` text column plus ``days``."""
@@ -51,7 +60,32 @@ def _covered(days: DataFrame) -> list[tuple[_dt.datetime, _dt.datetime]]:
     return [tuple(local_midnight_utc(f"{m // 12:04d}-{m % 12 + 1:02d}-01") for m in run) for run in runs]
 
 
-def serve_requests(requests: DataFrame, bars: DataFrame, freq: str) -> DataFrame:
+def _dealt_out(bars: DataFrame, days: DataFrame, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join with ``_piece``, in as many partitions as the rows they yield call for."""
+    asked = days.groupBy(F.col("_req_symbol").alias("symbol"), "_day").agg(F.count(F.lit(1)).alias("_asked"))
+    yields = bars.groupBy("symbol", "_day").agg(F.count(F.lit(1)).alias("_n")).join(asked, ["symbol", "_day"]).select(
+        "symbol", "_day", (F.col("_n") * F.col("_asked")).alias("_rows")
+    ).persist()
+    total = yields.agg(F.sum("_rows")).first()[0] or 0
+    # At most one entry for every ``rows_per_task`` rows returned.
+    large = yields.where(F.col("_rows") > rows_per_task).select(
+        "symbol", "_day", F.ceil(F.col("_rows") / rows_per_task).cast("int").alias("_pieces")
+    )
+    large = bars.sparkSession.createDataFrame(large.collect(), large.schema)
+    yields.unpersist()
+    if total <= rows_per_task:
+        return bars.withColumn("_piece", F.lit(0)), days.withColumn("_piece", F.lit(0))
+    n, pieces = -(-total // rows_per_task), F.coalesce("_pieces", F.lit(1))
+    row = F.xxhash64("bob", *[c for c in REVISION_ORDER if c in bars.columns])
+    cut = bars.join(F.broadcast(large), ["symbol", "_day"], "left").withColumn("_piece", F.pmod(row, pieces).cast("int"))
+    large = large.withColumnRenamed("symbol", "_req_symbol")
+    each = days.join(F.broadcast(large), ["_req_symbol", "_day"], "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return cut.repartition(n, "symbol", "_day", "_piece"), each.repartition(n, "_req_symbol", "_day", "_piece")
+
+
+def serve_requests(requests: DataFrame, bars: DataFrame, freq: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``request_id``, ``freq`` and all bar columns for every bar each request selects.
 
     ``requests`` must carry ``valid`` (see ``validate_requests``). Repeated
@@ -68,11 +102,12 @@ def serve_requests(requests: DataFrame, bars: DataFrame, freq: str) -> DataFrame
         return bars.limit(0).select(F.lit(None).cast("bigint").alias("request_id"),
                                     F.lit(freq).alias("freq"), *bars.columns)
     pruned = bars.where(reduce(or_, [(F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)) for lo, hi in covered]))
-    tagged = pruned.withColumn("_day", local_date(F.col("bob")))
+    tagged, days = _dealt_out(pruned.withColumn("_day", local_date(F.col("bob"))), days, rows_per_task)
     joined = tagged.join(
         days,
         (tagged["symbol"] == days["_req_symbol"])
         & (tagged["_day"] == days["_day"])
+        & (tagged["_piece"] == days["_piece"])
         & (tagged["bob"] >= days["_lo"])
         & (tagged["bob"] < days["_hi"]),
     )

@@ -1,5 +1,11 @@
 """Batches of load requests: ranges far apart, open ends and the quarantine."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from sparkbars.operators.requests import serve_requests
+from sparkbars.operators.validation import validate_requests
 from sparkbars.plans import store_jobs
 from tests.bars import BAR_SCHEMA, bar, frame, local
 
@@ -25,3 +31,16 @@ def test_batch_serves_valid_requests_and_quarantines_others(spark, tmp_path):
     assert sorted((r.request_id, r.close) for r in served.collect()) == [(1, 21.01), (1, 21.02), (2, 24.01), (4, 5.0)]
     bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert sorted((r.request_id, r.reason) for r in bad) == [(5, "bad_date"), (6, "null_symbol")]
+
+
+def test_popular_day_is_served_by_several_tasks(spark):
+    start = local(2024, 1, 2, 9, 30)
+    popular = [bar("000001", start, float(i), sequence=i, line_no=i) for i in range(200)]
+    bars = frame(spark, [*popular, bar("000002", start + dt.timedelta(days=1), 5.0)])
+    asked = [(i, "000001", "2024-01-01", "2024-01-02", "15m", None) for i in range(20)]
+    requests = validate_requests(spark.createDataFrame([*asked, (20, "000002", "2024-01-03", "2024-01-03", "15m", None)], REQUESTS))
+    served = serve_requests(requests, bars, "15m", rows_per_task=400)
+    assert sorted((r.request_id, r.close) for r in served.collect()) == [
+        *[(i, float(k)) for i in range(20) for k in range(200)], (20, 5.0)]
+    by_task = [r["count"] for r in served.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(by_task) < 2400
