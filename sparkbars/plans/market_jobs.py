@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import FEATURE_COLUMNS, REVISION_ORDER, revision_rank
 from sparkbars.functions.time import MARKET_OFFSET, local_date, local_time, offset_seconds
-from sparkbars.operators.asof import align_closed
+from sparkbars.operators.asof import align_closed, utc_day
 from sparkbars.operators.resample import add_up
 from sparkbars.operators.revisions import final_bars
 from sparkbars.plans.tables import daily, intraday
@@ -18,6 +18,9 @@ COMPARED = ["open", "high", "low", "close", "volume", "amount"]
 # Local starts of the hourly windows, as minutes after midnight: 09:30, 10:30, 13:00 and 14:00.
 HOUR_STARTS = [570, 630, 780, 840]
 
+# Column for the UTC day by which bars are dealt out.
+BAR_DAY = "_bar_day"
+
 
 def _differ(a: Column, b: Column, tolerance: float) -> Column:
     far = F.abs(a - b) > F.greatest(F.abs(a), F.abs(b)) * tolerance
@@ -95,13 +98,16 @@ def _instant(local: Column) -> Column:
     return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, local) - offset_seconds(MARKET_OFFSET))
 
 
-def hourly_bars(bars: DataFrame) -> DataFrame:
-    """Bars of the four market hours of a day from final 15-minute bars; ``closed_at`` is the hour's end."""
+def hourly_bars(bars: DataFrame, *also: str) -> DataFrame:
+    """Bars of the four market hours of a day from final 15-minute bars; ``closed_at`` is the hour's end.
+
+    ``also`` names columns that are the same for all bars of an hour.
+    """
     clock = local_time("bob")
     minute = F.hour(clock) * 60 + F.minute(clock)
     start = F.coalesce(*[F.when((minute >= m) & (minute < m + 60), F.lit(m)) for m in HOUR_STARTS])
     end = F.timestamp_add("MINUTE", start + 60, F.date_trunc("day", clock).cast("timestamp_ntz"))
-    return add_up(bars.withColumn("closed_at", _instant(end)).where(F.col("closed_at").isNotNull()), ["symbol", "closed_at"])
+    return add_up(bars.withColumn("closed_at", _instant(end)).where(F.col("closed_at").isNotNull()), ["symbol", *also, "closed_at"])
 
 
 def weekly_bars(days: DataFrame) -> DataFrame:
@@ -111,13 +117,22 @@ def weekly_bars(days: DataFrame) -> DataFrame:
 
 
 def with_larger_bars(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """Final 15-minute bars with the last hourly and weekly bar of their symbol closed by their start."""
+    """Final 15-minute bars with the last hourly and weekly bar of their symbol closed by their start.
+
+    The bars are dealt out once, by symbol and UTC day. Their revisions, their
+    hours (none runs over midnight UTC) and both joins then need no other exchange of them.
+    """
     needed = ["symbol", "bob", *FEATURE_COLUMNS, *REVISION_ORDER]
-    hours = hourly_bars(final_bars(bars.select(*needed)))
+
+    def final(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn(BAR_DAY, utc_day(F.col("bob"))).repartition("symbol", BAR_DAY)
+        return final_bars(dealt, ["symbol", BAR_DAY, "bob"])
+
+    hours = hourly_bars(final(bars.select(*needed)), BAR_DAY)
     weeks = weekly_bars(final_bars(days.select(*needed)))
     times = bars.select("symbol", "bob")
-    out = align_closed(final_bars(bars), hours, "closed_at", FEATURE_COLUMNS, "prev_60m_", times=times)
-    return align_closed(out, weeks, "closed_at", FEATURE_COLUMNS, "prev_1w_", times=times)
+    out = align_closed(final(bars), hours, "closed_at", FEATURE_COLUMNS, "prev_60m_", times=times, left_day=BAR_DAY)
+    return align_closed(out, weeks, "closed_at", FEATURE_COLUMNS, "prev_1w_", times=times, left_day=BAR_DAY).drop(BAR_DAY)
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,16 @@ def test_merging_days_keeps_the_last_revision_and_can_be_repeated(spark):
         store_care.merge_bars(batch, path)
     merged = store_care.merged_bars(spark, path).collect()
     assert sorted((r["symbol"], r["close"]) for r in merged) == [("A", 2.0), ("B", 6.0)]
+
+
+def test_bars_are_dealt_out_once_for_both_larger_bars(spark, capsys):
+    bars = frame(spark, [bar("A", local(2024, 3, d, 9, m), float(d + m)) for d in (4, 5, 11) for m in (30, 45)])
+    days = frame(spark, [daily_bar("A", dt.date(2024, 3, d), 1, d, d, 1, 1, 1) for d in (4, 5)])
+    out = market_jobs.with_larger_bars(bars, days)
+    found = [(r["bob"].day, r["prev_60m_close"], r["prev_1w_close"]) for r in out.orderBy("bob").collect()]
+    assert found == [(4, None, None)] * 2 + [(5, 49.0, None)] * 2 + [(11, 50.0, 5.0)] * 2
+    # Both joins use the day by which the bars were dealt out.
+    out.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_COL") == 2
+    assert "_l_day" not in plan
