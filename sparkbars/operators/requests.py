@@ -85,24 +85,25 @@ def _dealt_out(bars: DataFrame, days: DataFrame, rows_per_task: int) -> tuple[Da
     return cut.repartition(n, "symbol", "_day", "_piece"), each.repartition(n, "_req_symbol", "_day", "_piece")
 
 
-def serve_requests(requests: DataFrame, bars: DataFrame, freq: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``request_id``, ``freq`` and all bar columns for every bar each request selects.
-
-    ``requests`` must carry ``valid`` (see ``validate_requests``). Repeated
-    requests each get their rows and repeated bars are kept.
-    """
+def asked_days(requests: DataFrame, bars: DataFrame, freq: str) -> tuple[DataFrame, DataFrame]:
+    """The valid requests with a row for each local ``_day`` they cover, and the bars of the months asked for."""
     ranges = request_ranges(requests, freq)
     first, last = bars.agg(F.min("bob"), F.max("bob")).first()
     end = F.least(F.col("_hi") - F.expr("INTERVAL 1 MICROSECOND"), F.lit(last))
     days = ranges.withColumn("_from", F.greatest("_lo", F.lit(first))).where(F.col("_from") <= end).withColumn(
         "_day", F.explode(F.sequence(local_date("_from"), local_date(end)))
     )
-    covered = _covered(days) if first else []
-    if not covered:
-        return bars.limit(0).select(F.lit(None).cast("bigint").alias("request_id"),
-                                    F.lit(freq).alias("freq"), *bars.columns)
-    pruned = bars.where(reduce(or_, [(F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)) for lo, hi in covered]))
-    tagged, days = _dealt_out(pruned.withColumn("_day", local_date(F.col("bob"))), days, rows_per_task)
+    if first is None:
+        days = days.limit(0)
+    covered = _covered(days)
+    inside = [(F.col("bob") >= F.lit(lo)) & (F.col("bob") < F.lit(hi)) for lo, hi in covered]
+    pruned = bars.where(reduce(or_, inside)) if inside else bars.limit(0)
+    return days, pruned.withColumn("_day", local_date(F.col("bob")))
+
+
+def join_days(days: DataFrame, tagged: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every bar of ``tagged`` with every request that asks for it, both tagged with their local ``_day``."""
+    tagged, days = _dealt_out(tagged, days, rows_per_task)
     joined = tagged.join(
         days,
         (tagged["symbol"] == days["_req_symbol"])
@@ -111,4 +112,13 @@ def serve_requests(requests: DataFrame, bars: DataFrame, freq: str, rows_per_tas
         & (tagged["bob"] >= days["_lo"])
         & (tagged["bob"] < days["_hi"]),
     )
-    return joined.select("request_id", "freq", *[tagged[c] for c in bars.columns])
+    return joined.drop(days["_day"]).drop("_piece")
+
+
+def serve_requests(requests: DataFrame, bars: DataFrame, freq: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``request_id``, ``freq`` and all bar columns for every bar each request selects.
+
+    ``requests`` must carry ``valid`` (see ``validate_requests``). Repeated
+    requests each get their rows and repeated bars are kept.
+    """
+    return join_days(*asked_days(requests, bars, freq), rows_per_task).select("request_id", "freq", *bars.columns)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.columns import series_order
 from sparkbars.functions.time import local_month, local_year
-from sparkbars.operators import indicators, revisions
+from sparkbars.operators import revisions
+from sparkbars.operators.request_indicators import serve_with_indicators
 from sparkbars.operators.requests import serve_requests
 from sparkbars.operators.validation import validate_bars, validate_requests
 from sparkbars.plans.indicator_jobs import ewm_sql
@@ -188,9 +189,9 @@ def load_requests_batch(spark: SparkSession, data_dir: str, quarantine: str | No
 
 def request_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMA(20) and RSI(14) over each valid intraday request's own bars."""
-    served = _requests_by_freq(spark, data_dir, ["15m"])["15m"].select("request_id", "freq", *REQUEST_COLUMNS)
-    out = indicators.compute(served, sma=[("close", 20)], rsi=[("close", 14)], by="request_id")
-    return out
+    requests = validate_requests(read_table(spark, data_dir, "load_requests"))
+    bars = intraday(spark, data_dir).select(*REQUEST_COLUMNS)
+    return serve_with_indicators(requests, bars, "15m", store.work_dir(spark, "request-bars") + "/15m")
 
 
 # ---------------------------------------------------------------------------

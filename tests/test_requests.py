@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sparkbars.operators import indicators
+from sparkbars.operators.request_indicators import serve_with_indicators
 from sparkbars.operators.requests import serve_requests
 from sparkbars.operators.validation import validate_requests
 from sparkbars.plans import store_jobs
@@ -44,3 +46,26 @@ def test_popular_day_is_served_by_several_tasks(spark):
         *[(i, float(k)) for i in range(20) for k in range(200)], (20, 5.0)]
     by_task = [r["count"] for r in served.groupBy(F.spark_partition_id()).count().collect()]
     assert max(by_task) < 2400
+
+
+def test_request_indicators_start_anew_without_moving_rows_by_request(spark, tmp_path):
+    # Days of one to thirty bars with missing and repeated values; one symbol's series is cut into chunks.
+    rows = []
+    for symbol, seed in (("000001", 3), ("000002", 5)):
+        for day in range(1, 25):
+            for k in range(1 + (day * seed * 7) % 30 if day % 6 else 1):
+                close = None if (day * k + seed) % 11 == 4 else 10.0 + (day * 31 + k * k * seed) % 17 / 4
+                rows.append(bar(symbol, local(2024, 1, day, 9, 30) + dt.timedelta(minutes=5 * k), close, line_no=k))
+    bars = frame(spark, [*rows, *rows[40:60]])
+    asked = [(a * 100 + b, f"00000{1 + a % 2}", f"2024-01-{a:02d}", f"2024-01-{b:02d}", "15m", None)
+             for a in range(1, 25, 3) for b in range(a, 28, 5)]
+    requests = validate_requests(spark.createDataFrame(asked, REQUESTS))
+    found = serve_with_indicators(requests, bars, "15m", str(tmp_path / "scratch"), rows_per_task=500, chunk_rows=200)
+    assert "hashpartitioning(request_id" not in found._jdf.queryExecution().toString()
+    expected = indicators.compute(serve_requests(requests, bars, "15m"), sma=[("close", 20)], rsi=[("close", 14)], by="request_id")
+
+    def values(df):
+        got = df.select("request_id", "bob", "close_sma_20", "close_rsi_14").collect()
+        return sorted((r[0], r[1], *[-1.0 if v is None else round(v, 8) for v in r[2:]]) for r in got)
+
+    assert values(found) == values(expected) and any(r[3] > 0 for r in values(found))
